@@ -15,12 +15,14 @@ in one task, by working on event times:
    (user, time bucket) partitions plus a per-user table of bucket minima;
    bucket width is ``max_length``.
 2. Session starts are the chain ``first, next(first), next(next(first))``.
-   The chain is followed by pointer doubling: ``next`` composed with itself
-   gives 2-, 4-, 8-step jumps (one self-join each, lineage cut with
-   ``checkpoint()``), and the chain is then rebuilt from the first time of
-   each user with those jumps, in as many rounds as there are levels.  The
-   number of levels is the logarithm of the longest chain, i.e. of the
-   number of sessions of the busiest listener.
+   A time more than ``max_length`` after the user's previous time certainly
+   opens a session (a *head*), and every chain passes through each head, so
+   chains are followed only inside gap-free segments, from every head at
+   once.  They are followed by pointer doubling: ``next`` composed with
+   itself gives 2-, 4-, 8-step jumps (one self-join each, lineage cut with
+   ``checkpoint()``), and the chains are rebuilt from the heads with those
+   jumps.  The number of rounds is the logarithm of the most sessions in one
+   segment, and each round only carries times that still have a successor.
 3. Starts are more than ``max_length`` apart, so a bucket holds at most one.
    An event's start is the start in its own bucket if that is not later
    than the event, else the start in the previous bucket: an equi-join on
@@ -105,21 +107,56 @@ def next_beyond(times: DataFrame, length: int) -> DataFrame:
     )
 
 
-def chain_starts(times: DataFrame, nxt: DataFrame) -> DataFrame:
-    """Session starts ``(user_id, _s)``: each user's first time and its ``next`` chain."""
-    levels = [_cut(nxt)]
-    while not levels[-1].filter(F.col("_n").isNotNull()).isEmpty():
-        jump = levels[-1]
-        a, b = jump.alias("a"), jump.alias("b")
-        doubled = a.join(
-            b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._n") == F.col("b._t")), "left"
-        ).select(F.col("a.user_id").alias("user_id"), F.col("a._t").alias("_t"), F.col("b._n").alias("_n"))
-        levels.append(_cut(doubled))
-    starts = times.groupBy("user_id").agg(F.min("_t").alias("_s"))
-    for jump in reversed(levels[:-1]):
-        step = starts.join(
-            jump.withColumnRenamed("_t", "_s"), ["user_id", "_s"], "inner"
-        ).filter(F.col("_n").isNotNull()).select("user_id", F.col("_n").alias("_s"))
+def segment_heads(times: DataFrame, length: int) -> DataFrame:
+    """Times that certainly open a session: a user's first time, and every time
+    more than ``length`` after the user's previous time.  ``(user_id, _s)``.
+
+    The previous time is found inside (user, bucket) windows; the first time
+    of a bucket looks back to the latest time of the nearest earlier bucket
+    through a per-user table of bucket maxima (one row per active bucket).
+    """
+    bucketed = times.withColumn("_b", _bucket(F.col("_t"), length))
+    inside = Window.partitionBy("user_id", "_b").orderBy("_t")
+    with_lag = bucketed.withColumn("_in_prev", F.lag("_t").over(inside))
+    maxima = bucketed.groupBy("user_id", "_b").agg(F.max("_t").alias("_m"))
+    earlier = Window.partitionBy("user_id").orderBy("_b")
+    before = maxima.select("user_id", "_b", F.lag("_m").over(earlier).alias("_prev_bucket"))
+    joined = with_lag.join(before, ["user_id", "_b"], "inner")
+    prev = F.coalesce(F.col("_in_prev"), F.col("_prev_bucket"))
+    return joined.filter(prev.isNull() | (F.col("_t") - prev > F.lit(length))).select(
+        "user_id", F.col("_t").alias("_s")
+    )
+
+
+def chain_starts(heads: DataFrame, nxt: DataFrame) -> DataFrame:
+    """Session starts ``(user_id, _s)``: the heads and the ``next`` chains from them.
+
+    Every chain passes through each later head, so pointers into a head are
+    cut and chains stay within one gap-free segment.  Only rows with a
+    successor are kept; each doubling round keeps the rows that still have a
+    2**k-th successor, so rounds shrink and their number is the logarithm of
+    the most sessions in one segment.
+    """
+    marked = heads.select("user_id", F.col("_s").alias("_n"), F.lit(True).alias("_head"))
+    level = _cut(
+        nxt.filter(F.col("_n").isNotNull())
+        .join(marked, ["user_id", "_n"], "left")
+        .filter(F.col("_head").isNull())
+        .select("user_id", "_t", "_n")
+    )
+    levels = []
+    while not level.isEmpty():
+        levels.append(level)
+        a, b = level.alias("a"), level.alias("b")
+        level = _cut(
+            a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._n") == F.col("b._t")))
+            .select(F.col("a.user_id").alias("user_id"), F.col("a._t").alias("_t"), F.col("b._n").alias("_n"))
+        )
+    starts = _cut(heads)
+    for jump in reversed(levels):
+        step = starts.join(jump.withColumnRenamed("_t", "_s"), ["user_id", "_s"], "inner").select(
+            "user_id", F.col("_n").alias("_s")
+        )
         starts = _cut(starts.unionByName(step))
     return starts
 
@@ -133,7 +170,7 @@ def session_starts(events: DataFrame, max_length="2 hours") -> DataFrame:
         .distinct()
     )
     times = _cut(times)
-    starts = chain_starts(times, next_beyond(times, length))
+    starts = chain_starts(segment_heads(times, length), next_beyond(times, length))
     order = Window.partitionBy("user_id").orderBy("_s")
     return starts.select(
         "user_id",

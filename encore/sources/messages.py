@@ -36,28 +36,40 @@ def payload_text(raw: DataFrame) -> Column:
 
 
 def decode_with_reason(raw: DataFrame) -> DataFrame:
-    """Decoded events plus ``payload`` text and ``corrupt_reason`` (NULL when clean)."""
+    """Decoded events plus ``payload`` text and ``corrupt_reason`` (NULL when clean).
+
+    Built as a chain of projections so that the JSON parse, the corrupt test
+    and the time parse are each evaluated once per message.
+    """
     payload = payload_text(raw)
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    staged = raw.select(
+    parsed = raw.select(
         payload.alias("payload"),
-        parsed.alias("j"),
+        F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("j"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition"),
         F.col("offset"),
     )
     blank = F.col("payload").isNull() | (F.col("payload") == "")
     bad_json = ~blank & (F.col("j").isNull() | F.col(f"j.{CORRUPT_COLUMN}").isNotNull())
-    ts_text = F.col("j.event_ts")
-    event_ts = parse_instant(ts_text, epoch_seconds=True)
-    reason = F.when(bad_json, F.lit(MALFORMED_JSON)).when(
-        ~blank & ts_text.isNotNull() & event_ts.isNull(), F.lit(BAD_EVENT_TS)
+    flagged = parsed.select(
+        "payload",
+        F.when(~bad_json, F.col("j")).alias("j"),
+        bad_json.alias("_bad_json"),
+        "kafka_timestamp",
+        "partition",
+        "offset",
+    )
+    timed = flagged.select(
+        "*", parse_instant(F.col("j.event_ts"), epoch_seconds=True).alias("_ts")
+    )
+    reason = F.when(F.col("_bad_json"), F.lit(MALFORMED_JSON)).when(
+        F.col("j.event_ts").isNotNull() & F.col("_ts").isNull(), F.lit(BAD_EVENT_TS)
     )
-    fields = []
-    for name in EVENT_FIELDS:
-        value = event_ts if name == "event_ts" else F.col(f"j.{name}")
-        fields.append(F.when(~bad_json, value).alias(name))
-    return staged.select(
+    fields = [
+        F.col("_ts").alias(name) if name == "event_ts" else F.col(f"j.{name}").alias(name)
+        for name in EVENT_FIELDS
+    ]
+    return timed.select(
         *fields,
         "kafka_timestamp",
         "partition",
