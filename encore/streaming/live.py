@@ -241,15 +241,27 @@ def merge_recent(kept: DataFrame | None, batch: DataFrame, n: int = 10) -> DataF
     return pool.orderBy(F.col("event_ts").desc(), F.col("event_id").desc_nulls_last()).limit(n)
 
 
-def approx_overview(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Headline totals with HyperLogLog distinct counts; one bounded state row."""
+# Sketch size: 2**14 registers, about 0.8% relative standard error, so an
+# estimate is off by 5% only at six standard errors.
+SKETCH_LG_K = 14
+
+
+def _estimate(column: Column, lg_k: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("long")
+
+
+def approx_overview(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Headline totals with HyperLogLog distinct counts; one bounded state row.
+
+    Each distinct count keeps a fixed-size sketch (``2**lg_k`` registers)
+    whatever the number of values.  The sketches are object buffers, so the
+    aggregate keeps whole-stage code generation small.
+    """
     totals = events.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("user_id", rsd).alias("unique_users"),
-        F.approx_count_distinct("song_id", rsd).alias("unique_songs"),
-        F.approx_count_distinct(F.when(F.col("action") == "play", F.col("song_id")), rsd).alias(
-            "unique_songs_played"
-        ),
+        _estimate(F.col("user_id"), lg_k).alias("unique_users"),
+        _estimate(F.col("song_id"), lg_k).alias("unique_songs"),
+        _estimate(F.when(F.col("action") == "play", F.col("song_id")), lg_k).alias("unique_songs_played"),
     )
     return totals.withColumn(
         "recent_events_count", F.least(F.col("total_events"), F.lit(RECENT_CAP)).cast("long")
