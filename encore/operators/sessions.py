@@ -274,3 +274,62 @@ def session_summary(sessioned: DataFrame) -> DataFrame:
         "devices",
         half_up_decimal(span, F.lit(60_000_000)).alias("duration_minutes"),
     )
+
+
+# Reference SQL (DuckDB dialect, table ``play_events``): session starts by a
+# recursive walk from each user's first time, two hours at a time.
+SESSION_STARTS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT user_id, epoch_us(event_ts) AS us FROM play_events
+  WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+),
+starts(user_id, s, seq) AS (
+  SELECT user_id, min(us), 1 FROM t GROUP BY user_id
+  UNION ALL
+  SELECT st.user_id,
+         (SELECT min(t.us) FROM t WHERE t.user_id = st.user_id AND t.us > st.s + 7200000000),
+         st.seq + 1
+  FROM starts st
+  WHERE EXISTS (SELECT 1 FROM t WHERE t.user_id = st.user_id AND t.us > st.s + 7200000000)
+)
+"""
+
+ASSIGN_SESSIONS_SQL = SESSION_STARTS_SQL + """,
+sessioned AS (
+  SELECT e.event_id, e.event_ts, e.user_id, e.song_id, e.artist_id, e.action, e.device, e.location,
+         make_timestamptz(st.s) AS session_start, st.seq::INTEGER AS session_seq
+  FROM play_events e JOIN starts st
+    ON e.user_id = st.user_id
+   AND epoch_us(e.event_ts) BETWEEN st.s AND st.s + 7200000000
+)
+SELECT * FROM sessioned
+"""
+
+LISTENING_HISTORY_SQL = ASSIGN_SESSIONS_SQL.replace(
+    "SELECT * FROM sessioned",
+    """SELECT user_id, session_start, min(session_seq) AS session_seq,
+       coalesce(list(song_id ORDER BY event_ts, event_id NULLS FIRST)
+                FILTER (WHERE action IN ('skip', 'complete')), []) AS history,
+       CASE WHEN last_event.action IN ('skip', 'complete') THEN NULL ELSE last_event.song_id END
+         AS current_song
+FROM (
+  SELECT *, arg_max(struct_pack(song_id := song_id, action := action),
+                    struct_pack(a := event_ts, b := event_id, c := song_id, d := action))
+              OVER (PARTITION BY user_id, session_start) AS last_event
+  FROM sessioned
+) GROUP BY user_id, session_start, last_event""",
+)
+
+SESSION_SUMMARY_SQL = ASSIGN_SESSIONS_SQL.replace(
+    "SELECT * FROM sessioned",
+    """SELECT user_id, session_start, min(session_seq) AS session_seq, max(event_ts) AS session_end,
+       count(*) AS total_events,
+       count(*) FILTER (WHERE action = 'play') AS total_plays,
+       count(*) FILTER (WHERE action = 'skip') AS total_skips,
+       count(*) FILTER (WHERE action = 'complete') AS total_completes,
+       count(DISTINCT song_id) AS unique_songs,
+       list_sort(list_distinct(list(device))) AS devices,
+       (((200 * (epoch_us(max(event_ts)) - epoch_us(session_start))::HUGEINT + 60000000)
+          // 120000000) / 100)::DECIMAL(18,2) AS duration_minutes
+FROM sessioned GROUP BY user_id, session_start""",
+)

@@ -24,3 +24,19 @@ def conform_event_records(records: DataFrame) -> DataFrame:
             for name in EVENT_FIELDS
         ]
     )
+
+
+# Reference SQL (DuckDB dialect, table ``event_records``).
+CONFORM_EVENT_RECORDS_SQL = """
+SELECT event_id,
+       CASE
+         WHEN regexp_full_match(event_ts,
+                '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}(:?\\d{2})?)?')
+           THEN TRY_CAST(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\\d{2}(:?\\d{2})?)$')
+                              THEN event_ts ELSE event_ts || '+00:00' END AS TIMESTAMPTZ)
+         WHEN regexp_full_match(event_ts, '\\d{4}-\\d{2}-\\d{2}')
+           THEN TRY_CAST(event_ts || ' 00:00:00+00:00' AS TIMESTAMPTZ)
+       END AS event_ts,
+       user_id, song_id, artist_id, action, device, location
+FROM event_records
+"""
