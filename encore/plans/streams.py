@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.calendar import hms_text
-from encore.operators.marts import song_daily_metrics, stage_events
+from encore.operators import live as live_sql
+from encore.operators import marts as mart_sql
 from encore.operators.live import RECENT_COLUMNS
+from encore.operators.marts import song_daily_metrics, stage_events
 from encore.session import run_dir
-from encore.sources.messages import decode_event_messages, message_events
+from encore.sources.messages import (
+    DECODE_EVENT_MESSAGES_SQL,
+    MESSAGE_EVENTS_SQL,
+    decode_event_messages,
+    message_events,
+)
 from encore.streaming import live
 from encore.streaming.job import StreamPaths, start_streams
 from encore.streaming.landing import start_landing
@@ -329,3 +336,21 @@ def live_song_daily_upsert(spark: SparkSession, base_dir: str, root: str | None
         stage_events(decode_event_messages(spark.read.parquet(f"{base_dir}/event_messages.parquet")))
     ).columns
     return spark.read.parquet(mart).select(*columns)
+
+
+def _over_messages(sql: str) -> str:
+    """Rebases reference SQL over ``play_events`` onto the topic's events."""
+    return sql.replace("FROM play_events", f"FROM ({MESSAGE_EVENTS_SQL}) AS play_events")
+
+
+def _over_decoded(sql: str) -> str:
+    """Rebases reference SQL over ``play_events`` onto every decoded message."""
+    return sql.replace("FROM play_events", f"FROM ({DECODE_EVENT_MESSAGES_SQL}) AS play_events")
+
+
+# Reference SQL (DuckDB dialect, table ``event_messages``) for the drained
+# streams whose result does not depend on micro-batch boundaries.
+LIVE_OVERVIEW_STREAM_SQL = _over_messages(live_sql.OVERVIEW_TOTALS_SQL)
+LIVE_SONG_LEADERBOARD_STREAM_SQL = _over_messages(live_sql.SONG_LEADERBOARD_SQL.replace("LIMIT 5", "LIMIT 10"))
+LIVE_RECENT_EVENTS_STREAM_SQL = _over_messages(live_sql.RECENT_EVENTS_SQL)
+LIVE_SONG_DAILY_UPSERT_SQL = _over_decoded(mart_sql.SONG_DAILY_METRICS_SQL)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.timeparse import parse_instant
+from encore.functions.timeparse import EPOCH_SECONDS, parse_instant
 from encore.schema import EVENT_FIELDS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -25,6 +25,9 @@ PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
+# The event time read as a JSON integer (NULL when it is a string).
+EPOCH_SCHEMA = T.StructType([T.StructField("event_ts", T.LongType())])
+
 MALFORMED_JSON = "malformed_json"
 BAD_EVENT_TS = "bad_event_ts"
 
@@ -59,8 +62,16 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
         "partition",
         "offset",
     )
+    # Only a JSON integer means epoch seconds; a quoted string of digits is
+    # text.  The type is looked up with a second, typed parse, and only for
+    # values that are all digits.
+    ts_text = F.col("j.event_ts")
+    as_number = F.from_json(F.col("payload"), EPOCH_SCHEMA)["event_ts"]
     timed = flagged.select(
-        "*", parse_instant(F.col("j.event_ts"), epoch_seconds=True).alias("_ts")
+        "*",
+        F.when(ts_text.rlike(EPOCH_SECONDS), F.timestamp_seconds(as_number))
+        .otherwise(parse_instant(ts_text))
+        .alias("_ts"),
     )
     reason = F.when(F.col("_bad_json"), F.lit(MALFORMED_JSON)).when(
         F.col("j.event_ts").isNotNull() & F.col("_ts").isNull(), F.lit(BAD_EVENT_TS)
@@ -126,3 +137,73 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("corrupt_reason").alias("reason"),
     )
     return clean, bad
+
+
+# Reference SQL (DuckDB dialect, table ``event_messages``).  DECODED_MESSAGES_CTE
+# defines ``decoded``: every message decoded, plus ``payload``, ``present``
+# (non-empty payload) and ``bad_json``.
+DECODED_MESSAGES_CTE = """
+WITH m AS (
+  SELECT decode(value) AS p, "timestamp" AS kafka_timestamp, "partition", "offset"
+  FROM event_messages
+),
+v AS (
+  SELECT *, coalesce(p <> '', false) AS present, coalesce(json_valid(p), false) AS valid FROM m
+),
+j AS (
+  SELECT *, present AND json_type(CASE WHEN valid THEN p ELSE '0' END) <> 'OBJECT' AS bad_json
+  FROM v
+),
+k AS (
+  SELECT *, CASE WHEN present AND NOT bad_json THEN p ELSE '{}' END AS pj FROM j
+),
+f AS (
+  SELECT *, json_extract_string(pj, '$.event_ts') AS ts_text, json_type(pj, '$.event_ts') AS ts_type
+  FROM k
+),
+t AS (
+  SELECT *,
+         CASE
+           WHEN ts_type IN ('BIGINT', 'UBIGINT') THEN to_timestamp(ts_text::BIGINT)
+           WHEN regexp_full_match(ts_text,
+                  '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}(:?\\d{2})?)?')
+             THEN TRY_CAST(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\\d{2}(:?\\d{2})?)$')
+                                THEN ts_text ELSE ts_text || '+00:00' END AS TIMESTAMPTZ)
+         END AS ts
+  FROM f
+),
+decoded AS (
+SELECT json_extract_string(pj, '$.event_id') AS event_id,
+       ts AS event_ts,
+       json_extract_string(pj, '$.user_id') AS user_id,
+       json_extract_string(pj, '$.song_id') AS song_id,
+       json_extract_string(pj, '$.artist_id') AS artist_id,
+       json_extract_string(pj, '$.action') AS action,
+       json_extract_string(pj, '$.device') AS device,
+       json_extract_string(pj, '$.location') AS location,
+       kafka_timestamp, "partition", "offset",
+       bad_json OR (ts_text IS NOT NULL AND ts IS NULL) AS is_corrupt,
+       p AS payload, present, bad_json, ts_text
+FROM t
+)
+"""
+
+DECODED_COLUMNS_SQL = (
+    "event_id, event_ts, user_id, song_id, artist_id, action, device, location, "
+    "kafka_timestamp, \"partition\", \"offset\""
+)
+
+DECODE_EVENT_MESSAGES_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {DECODED_COLUMNS_SQL}, is_corrupt FROM decoded
+"""
+
+# Events of the messages whose payload is a JSON object.
+MESSAGE_EVENTS_SQL = DECODED_MESSAGES_CTE + f"""
+SELECT {DECODED_COLUMNS_SQL} FROM decoded WHERE present AND NOT bad_json
+"""
+
+CORRUPT_MESSAGE_QUARANTINE_SQL = DECODED_MESSAGES_CTE + """
+SELECT "partition", "offset", kafka_timestamp, payload,
+       CASE WHEN bad_json THEN 'malformed_json' ELSE 'bad_event_ts' END AS reason
+FROM decoded WHERE is_corrupt
+"""
