@@ -115,50 +115,86 @@ def _empty_like(spark: SparkSession, base_dir: str, derive) -> DataFrame:
     return derive(events)
 
 
-def live_overview_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Headline totals kept from a per-(kind, value) tally of the stream."""
-    events = message_events(stored_topic_stream(spark, base_dir))
-    result = _versioned(
-        spark, "live_overview", root, live.tally(events, ("user", "song", "played")), "complete",
-        live.overview_from_tally,
+def _summary_versions(table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    """``foreachBatch`` function: new version = merge(version before this batch, batch)."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        previous = version_before(batch.sparkSession, table, batch_id)
+        merge(previous, batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return apply
+
+
+def start_summary(
+    spark: SparkSession, base_dir: str, paths: StreamPaths, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Starts the two queries that keep the live summary: new keys and the tally."""
+    trigger = trigger or DRAIN
+    keys = (
+        live.new_keys(message_events(stored_topic_stream(spark, base_dir)))
+        .writeStream.queryName("live_new_keys")
+        .outputMode("append")
+        .foreachBatch(_summary_versions(paths.table("distinct_counts"), live.add_new_keys))
+        .option("checkpointLocation", paths.checkpoint("distinct_counts"))
+        .trigger(**trigger)
+        .start()
     )
-    return result if result is not None else _empty_like(
-        spark, base_dir, lambda e: live.overview_from_tally(live.tally(e, ("user",)))
+    counts = (
+        live.tally(message_events(stored_topic_stream(spark, base_dir)))
+        .writeStream.queryName("live_tally")
+        .outputMode("update")
+        .foreachBatch(_summary_versions(paths.table("tally_summary"), live.merge_tally))
+        .option("checkpointLocation", paths.checkpoint("tally_summary"))
+        .trigger(**trigger)
+        .start()
     )
+    return [keys, counts]
 
 
-def approx_live_overview(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Headline totals with bounded-memory distinct-count sketches."""
-    events = message_events(stored_topic_stream(spark, base_dir))
-    result = _versioned(
-        spark, "approx_live_overview", root, live.approx_overview(events), "complete", lambda b: b
-    )
-    return result if result is not None else _empty_like(spark, base_dir, live.approx_overview)
+def read_summary(spark: SparkSession, base_dir: str, paths: StreamPaths) -> DataFrame:
+    """The current live summary: newest distinct counts and newest tally summary."""
+    parts = [latest_version(spark, paths.table(t)) for t in ("distinct_counts", "tally_summary")]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return _empty_like(spark, base_dir, live.summary_of)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _summary_figure(name: str, derive: Callable[[DataFrame], DataFrame]):
+    def run(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+        paths = _root(spark, name, root)
+        _drain(*start_summary(spark, base_dir, paths))
+        figure = derive(read_summary(spark, base_dir, paths))
+        figure.write.mode("overwrite").parquet(paths.table(name))
+        return spark.read.parquet(paths.table(name))
+
+    run.__name__ = name
+    return run
+
+
+live_overview_stream = _summary_figure("live_overview_stream", live.overview_from_summary)
+live_overview_stream.__doc__ = "Headline totals kept current from the stream's live summary."
+
+monitor_metrics_snapshot = _summary_figure("monitor_metrics_snapshot", live.monitor_from_summary)
+monitor_metrics_snapshot.__doc__ = "The monitor's running metrics in one row, from the live summary."
 
 
 def live_song_leaderboard_stream(
     spark: SparkSession, base_dir: str, root: str | None = None, k: int = 10
 ) -> DataFrame:
-    """Top songs by plays, recomputed from the play tally each trigger."""
-    events = message_events(stored_topic_stream(spark, base_dir))
-    result = _versioned(
-        spark, "live_song_leaderboard", root, live.tally(events, ("played",)), "complete",
-        lambda t: live.song_leaderboard_from_tally(t, k),
-    )
-    return result if result is not None else _empty_like(
-        spark, base_dir, lambda e: live.song_leaderboard_from_tally(live.tally(e, ("played",)), k)
-    )
+    """Top songs by plays, from the live summary's top candidates."""
+    return _summary_figure(
+        "live_song_leaderboard_stream", lambda s: live.song_leaderboard_from_summary(s, k)
+    )(spark, base_dir, root)
 
 
-def monitor_metrics_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The monitor's running metrics in one row, refreshed each trigger."""
+def approx_live_overview(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Headline totals with bounded-memory distinct-count sketches."""
     events = message_events(stored_topic_stream(spark, base_dir))
     result = _versioned(
-        spark, "monitor_metrics", root, live.tally(events), "complete", live.monitor_from_tally
-    )
-    return result if result is not None else _empty_like(
-        spark, base_dir, lambda e: live.monitor_from_tally(live.tally(e))
+        spark, "approx_live_overview", root, live.approx_overview(events), "complete", lambda b: b
     )
+    return result if result is not None else _empty_like(spark, base_dir, live.approx_overview)
 
 
 def _recent_merger(table: str, n: int):
@@ -200,29 +236,16 @@ def live_recent_events_stream(
 
 
 def dashboard_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The dashboard's figures from two streams: the full tally and the recent list."""
+    """The dashboard's figures from the live summary and the recent-events list."""
     paths = _root(spark, "dashboard", root)
-    messages = stored_topic_stream(spark, base_dir)
-    tally_table = paths.table("tally")
-    writer = batch_log_writer(tally_table)
-    tally_query = (
-        live.tally(message_events(messages)).writeStream.queryName("dashboard_tally")
-        .outputMode("complete")
-        .foreachBatch(writer)
-        .option("checkpointLocation", paths.checkpoint("tally"))
-        .trigger(**DRAIN)
-        .start()
-    )
-    recent_query = _start_recent(spark, stored_topic_stream(spark, base_dir), paths, 10)
-    _drain(tally_query, recent_query)
-    t = latest_version(spark, tally_table)
+    queries = start_summary(spark, base_dir, paths)
+    queries.append(_start_recent(spark, stored_topic_stream(spark, base_dir), paths, 10))
+    _drain(*queries)
     recent = latest_version(spark, paths.table("recent_events"))
-    empty = message_events(spark.read.parquet(f"{base_dir}/event_messages.parquet")).limit(0)
-    if t is None:
-        t = live.tally(empty)
     if recent is None:
+        empty = message_events(spark.read.parquet(f"{base_dir}/event_messages.parquet")).limit(0)
         recent = empty.select("event_ts", "event_id", *RECENT_COLUMNS)
-    snapshot = live.dashboard_from_tally(t, recent)
+    snapshot = live.dashboard_from_summary(read_summary(spark, base_dir, paths), recent)
     snapshot.write.mode("overwrite").parquet(paths.table("snapshot"))
     return spark.read.parquet(paths.table("snapshot"))
 

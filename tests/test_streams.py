@@ -141,11 +141,33 @@ def test_live_streams_equal_batch_figures(spark, scratch):
     assert [(u.user_id, u.total_events) for u in snap.top_users] == [(r.user_id, r.total_events) for r in top]
 
 
-def test_tally_figures_on_a_table(spark):
+def test_summary_figures_on_a_table(spark):
     ev = message_events(spark.read.parquet(f"{data_dir('odd')}/event_messages.parquet"))
-    t = live.tally(ev)
-    assert rows_of_spark(live.overview_from_tally(t)) == rows_of_spark(live_ops.overview(ev))
-    assert rows_of_spark(live.song_leaderboard_from_tally(t, 10)) == rows_of_spark(live_ops.song_leaderboard(ev, 10))
+    s = live.summary_of(ev)
+    assert rows_of_spark(live.overview_from_summary(s)) == rows_of_spark(live_ops.overview(ev))
+    assert rows_of_spark(live.song_leaderboard_from_summary(s, 10)) == rows_of_spark(live_ops.song_leaderboard(ev, 10))
+
+
+def test_summary_merges_batches_exactly(spark):
+    ev = message_events(spark.read.parquet(f"{data_dir('odd')}/event_messages.parquet"))
+    counts, tallied, seen = None, None, None
+    for p in (0, 1, 2):
+        part = ev.filter(F.col("partition") == p)
+        before = seen
+        seen = part if seen is None else seen.unionByName(part)
+        # What a trigger hands over: keys never seen before, and the running
+        # totals of the keys this part touched.
+        fresh = live.new_keys(part)
+        if before is not None:
+            fresh = fresh.join(live.new_keys(before), ["kind", "value"], "left_anti")
+        touched = live.tally(part).select("kind", "value")
+        changed = live.tally(seen).join(touched, ["kind", "value"], "left_semi")
+        counts = live.add_new_keys(counts, fresh)
+        tallied = live.merge_tally(tallied, changed)
+    merged = counts.unionByName(tallied)
+    assert rows_of_spark(live.overview_from_summary(merged)) == rows_of_spark(live_ops.overview(ev))
+    whole = live.monitor_from_summary(live.summary_of(ev))
+    assert rows_of_spark(live.monitor_from_summary(merged)) == rows_of_spark(whole)
 
 
 def test_song_daily_upsert_is_idempotent(spark, scratch):
