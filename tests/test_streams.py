@@ -17,7 +17,6 @@ from encore.plans import streams
 from encore.sources.messages import decode_event_messages, message_events
 from encore.streaming import live
 from encore.streaming.landing import start_landing
-from encore.streaming.sessions import streaming_sessions
 from encore.streaming.sinks import latest_per_key
 from encore.streaming.source import read_message_stream
 from encore.streaming.upsert import song_daily_upserter
