@@ -13,7 +13,8 @@ in one task, by working on event times:
 1. ``next(t)``: for every distinct (user, time) the first time strictly
    more than ``max_length`` later.  Found with a window inside
    (user, time bucket) partitions plus a per-user table of bucket minima;
-   bucket width is ``max_length``.
+   buckets are a few seconds wide, so a heavy listener is spread over
+   many small windows.
 2. Session starts are the chain ``first, next(first), next(next(first))``.
    A time more than ``max_length`` after the user's previous time certainly
    opens a session (a *head*), and every chain passes through each head, so
@@ -23,10 +24,11 @@ in one task, by working on event times:
    ``checkpoint()``), and the chains are rebuilt from the heads with those
    jumps.  The number of rounds is the logarithm of the most sessions in one
    segment, and each round only carries times that still have a successor.
-3. Starts are more than ``max_length`` apart, so a bucket holds at most one.
-   An event's start is the start in its own bucket if that is not later
-   than the event, else the start in the previous bucket: an equi-join on
-   (user, bucket) with a small start table.
+3. Starts are more than ``max_length`` apart, so a ``max_length`` bucket
+   holds at most one.  An event's start is the start in its own bucket if
+   that is not later than the event, else the start in the previous bucket:
+   an equi-join on (user, bucket) with a small start table, whose skewed
+   keys adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -74,16 +76,22 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def next_beyond(times: DataFrame, length: int) -> DataFrame:
+def next_beyond(times: DataFrame, length: int, width: int = None) -> DataFrame:
     """For each distinct (user_id, _t): ``_n``, the first _t of the user strictly
-    greater than ``_t + length``, or NULL."""
+    greater than ``_t + length``, or NULL.
+
+    ``width`` is the search bucket: the answer is looked for inside the
+    probe's (user, bucket) window first, then among later buckets' minima.
+    Any width is exact; a narrow one keeps a heavy listener's window small.
+    """
+    width = width or length
     events = times.select(
         "user_id", F.col("_t").alias("_pos"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_src")
     )
     probes = times.select(
         "user_id", (F.col("_t") + F.lit(length)).alias("_pos"), F.lit(1).alias("_kind"), F.col("_t").alias("_src")
     )
-    rows = events.unionByName(probes).withColumn("_b", _bucket(F.col("_pos"), length))
+    rows = events.unionByName(probes).withColumn("_b", _bucket(F.col("_pos"), width))
     # Newest first; a probe sorts before an event at the same time, so the
     # running minimum over earlier rows sees only events strictly after it.
     inside = Window.partitionBy("user_id", "_b").orderBy(
@@ -107,15 +115,17 @@ def next_beyond(times: DataFrame, length: int) -> DataFrame:
     )
 
 
-def segment_heads(times: DataFrame, length: int) -> DataFrame:
+def segment_heads(times: DataFrame, length: int, width: int = None) -> DataFrame:
     """Times that certainly open a session: a user's first time, and every time
     more than ``length`` after the user's previous time.  ``(user_id, _s)``.
 
     The previous time is found inside (user, bucket) windows; the first time
     of a bucket looks back to the latest time of the nearest earlier bucket
     through a per-user table of bucket maxima (one row per active bucket).
+    ``width`` is that bucket; any width is exact.
     """
-    bucketed = times.withColumn("_b", _bucket(F.col("_t"), length))
+    width = width or length
+    bucketed = times.withColumn("_b", _bucket(F.col("_t"), width))
     inside = Window.partitionBy("user_id", "_b").orderBy("_t")
     with_lag = bucketed.withColumn("_in_prev", F.lag("_t").over(inside))
     maxima = bucketed.groupBy("user_id", "_b").agg(F.max("_t").alias("_m"))
@@ -161,16 +171,24 @@ def chain_starts(heads: DataFrame, nxt: DataFrame) -> DataFrame:
     return starts
 
 
-def session_starts(events: DataFrame, max_length="2 hours") -> DataFrame:
+# Width of the search buckets of session assignment.  Windows run per
+# (user, bucket), so this bounds the rows one task sorts for one listener:
+# a listener sending a third of all events still has only seconds of them
+# per bucket.  Per-user bucket tables have one row per active bucket.
+SEARCH_WIDTH = "10 seconds"
+
+
+def session_starts(events: DataFrame, max_length="2 hours", search_width=SEARCH_WIDTH) -> DataFrame:
     """``(user_id, session_start, session_seq)`` for every session."""
     length = interval_micros(max_length)
+    width = min(interval_micros(search_width), length)
     times = (
         events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .select("user_id", epoch_micros("event_ts").alias("_t"))
         .distinct()
     )
     times = _cut(times)
-    starts = chain_starts(segment_heads(times, length), next_beyond(times, length))
+    starts = chain_starts(segment_heads(times, length, width), next_beyond(times, length, width))
     order = Window.partitionBy("user_id").orderBy("_s")
     return starts.select(
         "user_id",
