@@ -36,3 +36,18 @@ def read_event_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_song_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Songs with title and duration in seconds."""
     return read_table(spark, base_dir, "song_catalog")
+
+
+def read_events(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
+    """The raw event table from any Spark source.
+
+    ``fmt='parquet'`` (or another file format) reads the path ``source``;
+    ``fmt='table'`` reads a catalog table; ``fmt='jdbc'`` reads the database
+    table ``source`` with the given options (``url``, and for parallel reads
+    ``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``).
+    """
+    if fmt == "table":
+        return spark.read.table(source)
+    if fmt == "jdbc":
+        return spark.read.format("jdbc").option("dbtable", source).options(**options).load()
+    return spark.read.format(fmt).options(**options).load(source)

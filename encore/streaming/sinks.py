@@ -65,3 +65,34 @@ def version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     if newest is None:
         return None
     return earlier.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
+def start_stream(
+    df: DataFrame,
+    name: str,
+    mode: str = "append",
+    trigger: dict | None = None,
+    sink: str = "console",
+    path: str | None = None,
+    checkpoint: str | None = None,
+    **options,
+):
+    """Starts a named streaming query.
+
+    ``sink`` is ``console`` (rows shown untruncated), ``memory`` (an
+    in-session table named ``name``), a file format such as ``parquet``
+    (needs ``path``), or a ``foreachBatch`` function.  Give ``checkpoint`` for
+    any query that must resume after a stop.
+    """
+    writer = df.writeStream.queryName(name).outputMode(mode)
+    if callable(sink):
+        writer = writer.foreachBatch(sink)
+    elif sink == "console":
+        writer = writer.format("console").option("truncate", "false")
+    elif sink == "memory":
+        writer = writer.format("memory")
+    else:
+        writer = writer.format(sink).option("path", path)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.options(**options).trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -82,3 +82,26 @@ def test_encode_writes_text_messages(spark, scratch):
     messages = topic.encode_events(spark, base, path=f"{scratch}/messages")
     text = spark.read.text(f"{scratch}/messages_text")
     assert text.count() == messages.count() == read_play_events(spark, base).count()
+
+
+def test_generic_reader_sink_and_stream(spark, scratch):
+    from encore.sources.sinks import materialize
+    from encore.sources.tables import read_events
+    from encore.streaming.sinks import start_stream
+    from encore.streaming.source import stored_topic_stream
+    from encore.streaming.windowed import windowed_aggregate
+
+    base = data_dir("sf0.001")
+    events = read_events(spark, f"{base}/play_events.parquet")
+    assert events.count() == read_play_events(spark, base).count()
+    staged = mart_ops.stage_events(events)
+    assert materialize(staged, "stg", "view", "prod") == "prod_stg"
+    path = materialize(mart_ops.song_daily_metrics(staged), "song_daily_metrics", "table", "prod", scratch)
+    assert glob.glob(f"{path}/event_date=*")
+    decoded = decode_event_messages(stored_topic_stream(spark, base))
+    q = start_stream(
+        windowed_aggregate(decoded, "windowed_action_counts"), "action_windows_test", "update",
+        {"availableNow": True}, "memory", checkpoint=f"{scratch}/cp",
+    )
+    q.awaitTermination()
+    assert spark.table("action_windows_test").count() > 0
