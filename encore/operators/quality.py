@@ -234,7 +234,8 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     results = totals.select(F.inline(F.array(*structs))) if structs else None
     for part in unique_parts:
         results = part if results is None else results.unionByName(part)
-    return results.orderBy("_order").drop("_order")
+    # A few dozen rows: one task orders them, with no sampling job.
+    return results.coalesce(1).sortWithinPartitions("_order").drop("_order")
 
 
 def _unique_result(df: DataFrame, order: int, check: Check) -> DataFrame:

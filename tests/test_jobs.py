@@ -24,8 +24,14 @@ def test_warehouse_refresh_is_repeatable(spark, scratch):
     log = spark.read.parquet(f"{scratch}/dev/check_results")
     assert log.select("run_name").distinct().count() == 2 and log.count() == 62
     assert spark.table("dev_stg_music_events").count() == mart_ops.stage_events(read_play_events(spark, base)).count()
-    suites = [r.suite for r in second.collect()]
-    assert suites == ["event_suite"] * 16 + ["model_tests"] * 15
+    rows = second.collect()
+    assert [r.suite for r in rows] == ["event_suite"] * 16 + ["model_tests"] * 15
+    from encore.operators import quality as checks
+
+    suite_order = [(c.kind, c.column) for c in checks.event_suite()]
+    assert [(r.check, r.column) for r in rows[:16]] == suite_order
+    model_order = [(c.kind, c.column) for c in checks.raw_model_tests() + checks.staged_model_tests()]
+    assert [(r.check, r.column) for r in rows[16:]] == model_order
 
 
 def test_incremental_refresh_leaves_other_dates_alone(spark, scratch):
