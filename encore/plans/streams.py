@@ -42,10 +42,16 @@ DRAIN = {"availableNow": True}
 
 
 def _drain(*queries: StreamingQuery) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    """Waits for every query to finish; if one fails, stops the rest and raises."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+            if q.exception():
+                raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> StreamPaths:
