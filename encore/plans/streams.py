@@ -23,6 +23,7 @@ from encore.operators import marts as mart_sql
 from encore.operators.live import RECENT_COLUMNS
 from encore.operators.marts import song_daily_metrics, stage_events
 from encore.session import run_dir
+from encore.sources.tables import read_event_messages
 from encore.sources.messages import (
     DECODE_EVENT_MESSAGES_SQL,
     MESSAGE_EVENTS_SQL,
@@ -75,15 +76,12 @@ def _windowed(name: str) -> Callable[..., DataFrame]:
         decoded = decode_event_messages(stored_topic_stream(spark, base_dir))
         _drain(start_windowed(decoded, name, paths.table(name), paths.checkpoint(name), DRAIN))
         keys = list(WINDOWED[name][3])
-        columns = windowed_aggregate(decode_event_messages(
-            spark.read.parquet(f"{base_dir}/event_messages.parquet")), name).columns
+        shape = windowed_aggregate(decode_event_messages(read_event_messages(spark, base_dir)), name)
         try:
             log = spark.read.parquet(paths.table(name))
         except Exception:
-            return windowed_aggregate(
-                decode_event_messages(spark.read.parquet(f"{base_dir}/event_messages.parquet")), name
-            ).limit(0)
-        return latest_per_key(log, keys).select(*columns)
+            return shape.limit(0)
+        return latest_per_key(log, keys).select(*shape.columns)
 
     run.__name__ = name
     run.__doc__ = f"Runs the {name.replace('_', ' ')} stream and returns the last row per key."
@@ -117,7 +115,7 @@ def _versioned(
 
 
 def _empty_like(spark: SparkSession, base_dir: str, derive) -> DataFrame:
-    events = message_events(spark.read.parquet(f"{base_dir}/event_messages.parquet")).limit(0)
+    events = message_events(read_event_messages(spark, base_dir)).limit(0)
     return derive(events)
 
 
@@ -249,7 +247,7 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str, root: str | None = No
     _drain(*queries)
     recent = latest_version(spark, paths.table("recent_events"))
     if recent is None:
-        empty = message_events(spark.read.parquet(f"{base_dir}/event_messages.parquet")).limit(0)
+        empty = message_events(read_event_messages(spark, base_dir)).limit(0)
         recent = empty.select("event_ts", "event_id", *RECENT_COLUMNS)
     snapshot = live.dashboard_from_summary(read_summary(spark, base_dir, paths), recent)
     snapshot.write.mode("overwrite").parquet(paths.table("snapshot"))
@@ -283,7 +281,7 @@ PROGRESS_SCHEMA = (
 
 def _replayed(spark: SparkSession, base_dir: str, paths: StreamPaths, slices: int) -> DataFrame:
     slices_dir = paths.table("replay")
-    write_replay_slices(spark.read.parquet(f"{base_dir}/event_messages.parquet"), slices_dir, slices)
+    write_replay_slices(read_event_messages(spark, base_dir), slices_dir, slices)
     return replay_stream(spark, slices_dir)
 
 
@@ -362,7 +360,7 @@ def live_song_daily_upsert(spark: SparkSession, base_dir: str, root: str | None
     )
     _drain(q)
     columns = song_daily_metrics(
-        stage_events(decode_event_messages(spark.read.parquet(f"{base_dir}/event_messages.parquet")))
+        stage_events(decode_event_messages(read_event_messages(spark, base_dir)))
     ).columns
     return spark.read.parquet(mart).select(*columns)
 
