@@ -162,13 +162,13 @@ def chain_starts(heads: DataFrame, nxt: DataFrame) -> DataFrame:
             a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a._n") == F.col("b._t")))
             .select(F.col("a.user_id").alias("user_id"), F.col("a._t").alias("_t"), F.col("b._n").alias("_n"))
         )
-    starts = _cut(heads)
+    starts = heads
     for jump in reversed(levels):
         step = starts.join(jump.withColumnRenamed("_t", "_s"), ["user_id", "_s"], "inner").select(
             "user_id", F.col("_n").alias("_s")
         )
         starts = _cut(starts.unionByName(step))
-    return starts
+    return _cut(starts) if not levels else starts
 
 
 # Width of the search buckets of session assignment.  Windows run per
@@ -187,8 +187,15 @@ def session_starts(events: DataFrame, max_length="2 hours", search_width=SEARCH_
         .select("user_id", epoch_micros("event_ts").alias("_t"))
         .distinct()
     )
-    times = _cut(times)
-    starts = chain_starts(segment_heads(times, length, width), next_beyond(times, length, width))
+    # Reused by the head and next-time searches: kept, not cut (its lineage is
+    # one scan and a distinct); the doubling rounds below cut theirs.
+    times = times.persist()
+    heads = segment_heads(times, length, width).persist()
+    try:
+        starts = chain_starts(heads, next_beyond(times, length, width))
+    finally:
+        heads.unpersist()
+        times.unpersist()
     order = Window.partitionBy("user_id").orderBy("_s")
     return starts.select(
         "user_id",
