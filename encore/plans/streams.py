@@ -130,12 +130,21 @@ def _summary_versions(table: str, merge: Callable[[DataFrame | None, DataFrame],
 
 
 def start_summary(
-    spark: SparkSession, base_dir: str, paths: StreamPaths, trigger: dict | None = None
+    spark: SparkSession,
+    base_dir: str,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    source: Callable[[], DataFrame] | None = None,
 ) -> list[StreamingQuery]:
-    """Starts the two queries that keep the live summary: new keys and the tally."""
+    """Starts the two queries that keep the live summary: new keys and the tally.
+
+    ``source`` makes the message stream (default: the stored topic of
+    ``base_dir``); each query reads its own copy of it.
+    """
     trigger = trigger or DRAIN
+    source = source or (lambda: stored_topic_stream(spark, base_dir))
     keys = (
-        live.new_keys(message_events(stored_topic_stream(spark, base_dir)))
+        live.new_keys(message_events(source()))
         .writeStream.queryName("live_new_keys")
         .outputMode("append")
         .foreachBatch(_summary_versions(paths.table("distinct_counts"), live.add_new_keys))
@@ -144,7 +153,7 @@ def start_summary(
         .start()
     )
     counts = (
-        live.tally(message_events(stored_topic_stream(spark, base_dir)))
+        live.tally(message_events(source()))
         .writeStream.queryName("live_tally")
         .outputMode("update")
         .foreachBatch(_summary_versions(paths.table("tally_summary"), live.merge_tally))

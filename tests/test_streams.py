@@ -209,3 +209,31 @@ def test_incremental_refresh_equals_rebuild(spark, scratch):
     batch = decode_event_messages(read_event_messages(spark, base)).select(*raw.columns)
     want = marts.song_daily_metrics(marts.stage_events(raw.unionByName(batch)))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_live_summary_resumes_from_its_checkpoints(spark, scratch):
+    from encore.streaming.job import StreamPaths
+
+    base = small_base()
+    source = pq.read_table(f"{base}/event_messages.parquet")
+    folder = os.path.join(scratch, "topic")
+    os.makedirs(folder)
+    half = source.num_rows // 2
+    _write_messages(os.path.join(folder, "part-0.parquet"), source.slice(0, half))
+    paths = StreamPaths(os.path.join(scratch, "live"))
+
+    def messages():
+        return read_message_stream(spark, folder, glob="*.parquet")
+
+    for q in streams.start_summary(spark, base, paths, source=messages):
+        q.awaitTermination()
+    time.sleep(1.1)
+    _write_messages(os.path.join(folder, "part-1.parquet"), source.slice(half))
+    for q in streams.start_summary(spark, base, paths, source=messages):
+        q.awaitTermination()
+    summary = streams.read_summary(spark, base, paths)
+    ev = message_events(spark.read.parquet(f"{base}/event_messages.parquet"))
+    assert rows_of_spark(live.overview_from_summary(summary)) == rows_of_spark(live_ops.overview(ev))
+    assert rows_of_spark(live.song_leaderboard_from_summary(summary, 10)) == rows_of_spark(
+        live_ops.song_leaderboard(ev, 10)
+    )
