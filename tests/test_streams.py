@@ -163,6 +163,10 @@ def test_summary_merges_batches_exactly(spark):
         changed = live.tally(seen).join(touched, ["kind", "value"], "left_semi")
         counts = live.add_new_keys(counts, fresh)
         tallied = live.merge_tally(tallied, changed)
+        # The summaries are a few rows; rebuilding them from their rows keeps
+        # each step's plan small, as the versioned tables of a stream do.
+        counts = spark.createDataFrame(counts.collect(), counts.schema)
+        tallied = spark.createDataFrame(tallied.collect(), tallied.schema)
     merged = counts.unionByName(tallied)
     assert rows_of_spark(live.overview_from_summary(merged)) == rows_of_spark(live_ops.overview(ev))
     whole = live.monitor_from_summary(live.summary_of(ev))
