@@ -86,7 +86,7 @@ def running_sum(rows: DataFrame, group: str, order: str, value: str, count: int)
     ).select(group, F.shiftright("place", _BITS - bits).alias("bucket"), F.col("before").alias("base"))
     return (
         rows.withColumn("inside", inside)
-        .join(above, [group, "bucket"])
+        .join(above.hint("merge"), [group, "bucket"])
         .withColumn("before", F.col("inside") + F.col("base"))
         .drop("bucket", "inside", "base")
     )
@@ -196,7 +196,7 @@ def mix_sources(
     )
     taken = F.least("end", F.col("block") * block + F.col("words")) - F.col("start")
     pieces = (
-        parts.join(schedule(sources, block), ["turn", "block"])
+        parts.join(schedule(sources, block).hint("merge"), ["turn", "block"])
         .select("slot", "row", (F.col("start") - F.col("before")).alias("from_word"), taken.alias("words"))
         .where("words > 0")
     )
