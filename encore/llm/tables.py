@@ -44,10 +44,19 @@ def map_texts(
 ) -> DataFrame:
     """One row per row of ``df``: the ``keep`` columns, then the function's results.
 
-    The function gets each whole text as UTF-8 bytes (None for null).  Texts are
-    handled one after another, so memory follows the longest text and not the
-    table.
+    The function gets each whole text as UTF-8 bytes (None for null).
     """
+    return map_slices(df, keep, text, lambda texts: [function(t) for t in texts], fields)
+
+
+def map_slices(
+    df: DataFrame,
+    keep: list[str],
+    text: str,
+    function: Callable[[list[bytes | None]], list[tuple]],
+    fields: str,
+) -> DataFrame:
+    """Like ``map_texts``, for a function that takes a few hundred texts at once."""
     chosen = df.select(*keep, df[text].cast("binary").alias("text in bytes"))
     schema = StructType(chosen.schema.fields[:-1] + StructType.fromDDL(fields).fields)
     arrow = to_arrow_schema(schema)
@@ -56,7 +65,7 @@ def map_texts(
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 part = batch.slice(at, _SLICE)
-                rows = [function(t) for t in part.column(len(keep)).to_pylist()]
+                rows = function(part.column(len(keep)).to_pylist())
                 found = [
                     pa.array(values, field.type)
                     for values, field in zip(zip(*rows), list(arrow)[len(keep) :])

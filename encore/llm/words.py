@@ -29,6 +29,11 @@ def folded_words(text: bytes | None) -> list[bytes]:
     return text.translate(_FOLD).split() if text else []
 
 
+def folded_text(text: bytes | None) -> bytes:
+    """The text with A-Z lower-cased and a blank for all that is in no folded word."""
+    return (text or b"").translate(_FOLD)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
