@@ -10,7 +10,7 @@ Their similarity is first estimated from both sketches by maximum likelihood,
 given the set sizes.  What may reach the threshold is confirmed on full sets.
 
 Texts with equal sets are one class from the start.  In each band bucket all
-texts are first compared with one pivot.  Most of a large group is then
+texts are first compared with a few pivots.  Most of a large group is then
 connected, and only pairs that are not connected yet are compared further, so a
 large group of copies never becomes all its pairs.
 """
@@ -37,6 +37,9 @@ _MULTIPLIERS = np.random.default_rng(8).integers(1, 2**63, (REGISTERS, 1), dtype
 # A pair is dropped unread if an estimate this far below the threshold would be
 # a deviation of more than five standard errors.
 _SLACK = 5 * np.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
+# The same for the lowest bits of 128 registers, which differ in half of the
+# registers that differ.
+_BITS_APART = int(64 * (1 - PERCENT / 100) + 5 * np.sqrt(128 * 0.1 * 0.9))
 
 
 def shingles(text: bytes | None, size: int = 2) -> np.ndarray:
@@ -137,44 +140,54 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     def describe(value: bytes | None) -> tuple:
         found = shingles(value)
         mark = [int(mix(found ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
-        return len(found), *mark, sketch(found).tobytes() if len(found) else None
+        registers = sketch(found)
+        bits = np.packbits((registers[:128] & 1).astype(bool)).view("<i8").tolist()
+        return len(found), *mark, bits, registers.tobytes() if len(found) else None
 
-    fields = "size long, mark_1 long, mark_2 long, registers binary"
+    fields = "size long, mark_1 long, mark_2 long, bits array<long>, registers binary"
     rows = stored(map_texts(texts, ["id"], "text", describe, fields), "near-sketches")
     marks = ["size", "mark_1", "mark_2"]
     classes = rows.where("size > 0 and id is not null").groupBy(*marks)
-    classes = stored(classes.agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "near-classes")
+    classes = classes.agg(
+        F.min("id").alias("id"), F.first("bits").alias("bits"), F.first("registers").alias("registers")
+    )
+    classes = stored(classes, "near-classes")
 
     band = "xxhash64(k, substring(registers, k * {0} + 1, {0}))".format(2 * ROWS)
     keys = F.expr(f"transform(sequence(0, {BANDS - 1}), k -> {band})")
-    buckets = classes.select(F.explode(keys).alias("key"), "id", "size")
-    shared = buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n"))
-    shared = shared.where("n > 1").select("key", "pivot")
+    buckets = classes.select(F.explode(keys).alias("key"), "id")
+    chosen = [F.min("id")] + [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in (1, 2, 3)]
+    shared = buckets.groupBy("key").agg(F.array(*chosen).alias("pivots"), F.count("*").alias("n"))
+    shared = shared.where("n > 1").select("key", "pivots")
     buckets = stored(buckets.join(shared, "key"), "near-buckets")
-    fits = lambda a, b: 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
-    pairs = buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = buckets.select(F.explode("pivots").alias("pivot"), "id").where("id != pivot")
+    pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     links = _links(pairs, classes, texts)
     groups = connected_components(links)
 
-    # What the pivots left apart: all that is outside of its bucket's pivot group, against the bucket.
-    part = groups.select("id", F.col("component").alias("part"))
-    pivots = groups.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+    # What the pivots left apart: all that is outside of its bucket's first pivot's group, against the bucket.
+    first = groups.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
     parts = (
-        buckets.join(part, "id", "left")
-        .join(pivots, "pivot", "left")
-        .select("key", "id", "size", F.coalesce("part", "id").alias("part"), F.coalesce("main", "pivot").alias("main"), "pivot")
-    )
-    parts = stored(parts, "near-parts")
-    apart = parts.where("part != main").select(
-        "key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("part").alias("part_a")
+        buckets.select("key", "id", F.col("pivots")[0].alias("pivot"))
+        .join(groups, "id", "left")
+        .join(first, "pivot", "left")
+        .join(classes.select("id", "size", "bits"), "id")
+        .select(
+            "key", "id", "size", "bits",
+            F.coalesce("component", "id").alias("part"),
+            F.coalesce("main", "pivot").alias("main"),
+        )
     )
-    inside = parts.where("id != pivot").select("key", "id", "size", "part", (F.col("part") != F.col("main")).alias("apart"))
-    rest = apart.join(
-        inside,
-        (apart["key"] == inside["key"])
+    parts = stored(parts.withColumn("apart", F.col("part") != F.col("main")), "near-parts")
+    left = parts.where("apart").select(*[F.col(c).alias(f"{c}_a") for c in ("key", "id", "size", "bits", "part")])
+    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits")[k])) for k in (0, 1))
+    rest = left.withColumnRenamed("id_a", "a").join(
+        parts,
+        (F.col("key_a") == F.col("key"))
         & (F.col("part_a") != F.col("part"))
-        & fits(F.col("size_a"), F.col("size"))
+        & (100 * F.least("size_a", "size") >= PERCENT * F.greatest("size_a", "size"))
+        & (differing <= _BITS_APART)
         & (~F.col("apart") | (F.col("a") < F.col("id"))),
     )
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
