@@ -134,6 +134,24 @@ def find_contamination(
     return found
 
 
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    window: int = WINDOW,
+) -> DataFrame:
+    """The rows whose text holds no benchmark passage, with all their columns."""
+    kept = documents
+    for patterns in _blocks(benchmark, item_id, item_text, window):
+        scan = _scanner(patterns)
+        clean = lambda value, scan=scan: (not scan(value)[1],)
+        kept = map_texts(kept, documents.columns, text, clean, "`text is clean` boolean")
+        kept = kept.where("`text is clean`").select(*documents.columns)
+    return kept
+
+
 def words_hit(hits: Column) -> Column:
     """How many words the stretches cover together, overlaps counted once."""
     step = lambda done, hit: F.struct(

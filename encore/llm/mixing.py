@@ -203,6 +203,33 @@ def mix_sources(
     return texts.select("row", "doc_id", "size", "source_size", "target"), pieces
 
 
+def mix_documents(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **settings
+) -> DataFrame:
+    """The texts of the mix: a row for each time that a text is taken.
+
+    All columns stay, and ``mix_slot`` (where the text starts in the schedule),
+    ``mix_pass`` (0 for the first time) and ``mix_words`` are added.  A text that
+    the mix takes in part is cut behind its last word taken.  Texts that the mix
+    doesn't take go.  Rows with equal id and size share what they take evenly.
+    """
+    texts, pieces = mix_sources(documents, doc_id, text, source, **settings)
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("mix_slot"))
+    taken = texts.join(taken, "row").groupBy(F.col("doc_id").alias("id in mix"), F.col("size").alias("size in mix"))
+    taken = taken.agg(F.round(F.avg("taken")).cast("long").alias("taken"), F.min("mix_slot").alias("mix_slot"))
+    sized = documents.withColumn("size of text", count_words(F.col(text)))
+    rows = sized.join(
+        taken.where("taken > 0"),
+        sized[doc_id].eqNullSafe(F.col("id in mix")) & (F.col("size of text") == F.col("size in mix")),
+    )
+    size = F.col("size in mix")
+    rows = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / size).cast("int") - 1)))
+    words = F.least(size, F.col("taken") - F.col("mix_pass") * size)
+    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, words.cast("int")), " ")
+    rows = rows.withColumn(text, F.when(words < size, part).otherwise(F.col(text)))
+    return rows.select(*documents.columns, "mix_slot", "mix_pass", words.alias("mix_words"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, repeats counted."""
     texts, pieces = mix_sources(read_table(spark, folder, "documents"))

@@ -205,6 +205,17 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
 
 
+def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows whose id is the smallest of their group, with all their columns.
+
+    Rows that repeat an id stay or go together, and rows without an id stay.
+    """
+    groups = group_near_duplicates(documents, doc_id, text)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id to drop")).distinct()
+    gone = hinted(stored(gone, "near-dropped"))
+    return documents.join(gone, documents[doc_id] == gone["id to drop"], "left_anti")
+
+
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it stays for its group."""
     found = group_near_duplicates(read_table(spark, folder, "documents"))

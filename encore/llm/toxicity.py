@@ -165,6 +165,11 @@ def score_toxicity(
     Without usable labels every score is below one half.  Repeated rows get
     equal scores, and other columns are not read.
     """
+    score = _scorer(documents, labels, doc_id, text, label, per_label)
+    return map_texts(documents, [doc_id], text, score, "score double")
+
+
+def _scorer(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, per_label: int):
     sample = labelled_sample(labels, doc_id, label, per_label)
     rows = sampled_texts(documents, sample, doc_id, text, MOST_BYTES)
     rows = rows.orderBy(F.xxhash64("key", "text"), "text", "label").collect()
@@ -173,7 +178,16 @@ def score_toxicity(
     def score(value: bytes | None) -> tuple:
         return (float(probability(np.dot(distance.features(value), weights) + start)),)
 
-    return map_texts(documents, [doc_id], text, score, "score double")
+    return score
+
+
+def drop_toxic(
+    documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> DataFrame:
+    """The rows whose text scores below one half, with all their columns."""
+    score = _scorer(documents, labels, doc_id, text, label, PER_LABEL)
+    scored = map_texts(documents, documents.columns, text, score, "`toxicity of text` double")
+    return scored.where(F.col("toxicity of text") < 0.5).select(*documents.columns)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
