@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 ISO_DATE_TIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
+MOST_SECONDS = (2**63 - 1) // 1_000_000
 BARE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
-EPOCH_SECONDS = r"^-?\d{1,11}\z"
+EPOCH_SECONDS = r"^-?\d+\z"
 
 
 def parse_instant(
@@ -38,5 +39,10 @@ def parse_instant(
             t.rlike(BARE_DATE), F.concat(t, F.lit("T00:00:00Z")).try_cast("timestamp")
         )
     if epoch_seconds:
-        parsed = parsed.when(t.rlike(EPOCH_SECONDS), F.timestamp_seconds(t.cast("long")))
+        parsed = parsed.when(t.rlike(EPOCH_SECONDS), epoch_instant(t.try_cast("long")))
     return parsed
+
+
+def epoch_instant(seconds: Column) -> Column:
+    """Seconds since the epoch to an instant, NULL beyond what a timestamp can hold."""
+    return F.when(F.abs(seconds) <= MOST_SECONDS, F.timestamp_seconds(seconds))

@@ -152,20 +152,6 @@ def recent_events(events: DataFrame, n: int = 10) -> DataFrame:
     return latest.select(hms_text("event_ts").alias("time"), *RECENT_COLUMNS)
 
 
-def distribution(events: DataFrame, column: str) -> DataFrame:
-    """One-row map from each non-NULL value of ``column`` to its row count."""
-    counts = (
-        events.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counts.agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(column), F.col("n")))).alias(
-            f"{column}_distribution"
-        )
-    )
-
-
 # Reference SQL (DuckDB dialect, table ``play_events``).
 OVERVIEW_TOTALS_SQL = """
 SELECT count(*) AS total_events, count(DISTINCT user_id) AS unique_users,

@@ -87,19 +87,24 @@ def batch_report(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     parts.append(_as_rows("schema", schema_rows, []))
     orders = {
         "action_summary": [F.col("count").desc(), F.col("action").asc_nulls_last()],
-        "top_songs": [F.col("play_count").desc(), "song_id", "artist_id"],
-        "top_users": [F.col("total_events").desc(), "user_id"],
+        "top_songs": [F.col("play_count").desc(), *_last("song_id", "artist_id")],
+        "top_users": [F.col("total_events").desc(), *_last("user_id")],
         "device_usage": [F.col("total_events").desc(), F.col("device").asc_nulls_last()],
         "geo_distribution": [F.col("total_events").desc(), F.col("location").asc_nulls_last()],
         "hourly_activity": [F.col("hour").asc_nulls_last()],
-        "longest_user_spans": [F.col("session_duration_minutes").desc(), "user_id"],
-        "song_skip_rates": [F.col("skip_rate").desc(), "song_id", "artist_id"],
+        "longest_user_spans": [F.col("session_duration_minutes").desc(), *_last("user_id")],
+        "song_skip_rates": [F.col("skip_rate").desc(), *_last("song_id", "artist_id")],
     }
     for name, part in ops.report(events).items():
         parts.append(_as_rows(name, part, orders[name]))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _last(*columns: str) -> list:
+    """Ascending order with NULL keys last, as the report parts present them."""
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
 def _as_rows(name: str, part: DataFrame, order) -> DataFrame:
     columns = part.columns
     position = (

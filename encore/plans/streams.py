@@ -12,6 +12,7 @@ default a new folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from encore.streaming import live
 from encore.streaming.job import StreamPaths, start_streams
 from encore.streaming.landing import start_landing
 from encore.streaming.sessions import streaming_sessions as sessionize
-from encore.streaming.sinks import batch_log_writer, latest_per_key, latest_version, version_before
+from encore.streaming.sinks import batch_log_writer, latest_per_key, latest_version, read_if_present, version_before
 from encore.streaming.source import replay_stream, stored_topic_stream, write_replay_slices
 from encore.streaming.upsert import start_song_daily_upsert
 from encore.streaming.windowed import WINDOWED, start_windowed, windowed_aggregate
@@ -77,9 +78,8 @@ def _windowed(name: str) -> Callable[..., DataFrame]:
         _drain(start_windowed(decoded, name, paths.table(name), paths.checkpoint(name), DRAIN))
         keys = list(WINDOWED[name][3])
         shape = windowed_aggregate(decode_event_messages(read_event_messages(spark, base_dir)), name)
-        try:
-            log = spark.read.parquet(paths.table(name))
-        except Exception:
+        log = read_if_present(spark, paths.table(name))
+        if log is None:
             return shape.limit(0)
         return latest_per_key(log, keys).select(*shape.columns)
 
@@ -135,11 +135,14 @@ def start_summary(
     paths: StreamPaths,
     trigger: dict | None = None,
     source: Callable[[], DataFrame] | None = None,
+    top: int = 10,
 ) -> list[StreamingQuery]:
     """Starts the two queries that keep the live summary: new keys and the tally.
 
     ``source`` makes the message stream (default: the stored topic of
-    ``base_dir``); each query reads its own copy of it.
+    ``base_dir``); each query reads its own copy of it.  ``top`` is the length of
+    the longest leaderboard that the summary must serve; one more candidate is
+    kept, as a leaderboard may leave out the NULL key.
     """
     trigger = trigger or DRAIN
     source = source or (lambda: stored_topic_stream(spark, base_dir))
@@ -156,7 +159,7 @@ def start_summary(
         live.tally(message_events(source()))
         .writeStream.queryName("live_tally")
         .outputMode("update")
-        .foreachBatch(_summary_versions(paths.table("tally_summary"), live.merge_tally))
+        .foreachBatch(_summary_versions(paths.table("tally_summary"), partial(live.merge_tally, k=top + 1)))
         .option("checkpointLocation", paths.checkpoint("tally_summary"))
         .trigger(**trigger)
         .start()
@@ -173,10 +176,10 @@ def read_summary(spark: SparkSession, base_dir: str, paths: StreamPaths) -> Data
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _summary_figure(name: str, derive: Callable[[DataFrame], DataFrame]):
+def _summary_figure(name: str, derive: Callable[[DataFrame], DataFrame], top: int = 10):
     def run(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
         paths = _root(spark, name, root)
-        _drain(*start_summary(spark, base_dir, paths))
+        _drain(*start_summary(spark, base_dir, paths, top=top))
         figure = derive(read_summary(spark, base_dir, paths))
         figure.write.mode("overwrite").parquet(paths.table(name))
         return spark.read.parquet(paths.table(name))
@@ -197,7 +200,7 @@ def live_song_leaderboard_stream(
 ) -> DataFrame:
     """Top songs by plays, from the live summary's top candidates."""
     return _summary_figure(
-        "live_song_leaderboard_stream", lambda s: live.song_leaderboard_from_summary(s, k)
+        "live_song_leaderboard_stream", lambda s: live.song_leaderboard_from_summary(s, k), top=k
     )(spark, base_dir, root)
 
 

@@ -14,16 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.timeparse import EPOCH_SECONDS, parse_instant
+from encore.functions.timeparse import EPOCH_SECONDS, epoch_instant, parse_instant
 from encore.schema import EVENT_FIELDS
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Payload fields read from the JSON object; other fields are ignored.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in EVENT_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
+
+# The parser stops at the end of the first value, so text behind it would pass
+# unseen.  Inside a wrapping object, everything up to ``end`` must be valid.
+WRAPPED_SCHEMA = T.StructType(
+    [
+        T.StructField("payload", PAYLOAD_SCHEMA),
+        T.StructField("end", T.IntegerType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
 )
+STRICT_JSON = {
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # The event time read as a JSON integer (NULL when it is a string).
 EPOCH_SCHEMA = T.StructType([T.StructField("event_ts", T.LongType())])
@@ -47,16 +59,23 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
     payload = payload_text(raw)
     parsed = raw.select(
         payload.alias("payload"),
-        F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("j"),
+        F.from_json(
+            F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')), WRAPPED_SCHEMA, STRICT_JSON
+        ).alias("w"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition"),
         F.col("offset"),
     )
     blank = F.col("payload").isNull() | (F.col("payload") == "")
-    bad_json = ~blank & (F.col("j").isNull() | F.col(f"j.{CORRUPT_COLUMN}").isNotNull())
+    valid = (
+        F.col("w.payload").isNotNull()
+        & F.col("w.end").eqNullSafe(1)
+        & F.col(f"w.{CORRUPT_COLUMN}").isNull()
+    )
+    bad_json = ~blank & ~valid
     flagged = parsed.select(
         "payload",
-        F.when(~bad_json, F.col("j")).alias("j"),
+        F.when(~bad_json, F.col("w.payload")).alias("j"),
         bad_json.alias("_bad_json"),
         "kafka_timestamp",
         "partition",
@@ -69,7 +88,7 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
     as_number = F.from_json(F.col("payload"), EPOCH_SCHEMA)["event_ts"]
     timed = flagged.select(
         "*",
-        F.when(ts_text.rlike(EPOCH_SECONDS), F.timestamp_seconds(as_number))
+        F.when(ts_text.rlike(EPOCH_SECONDS), epoch_instant(as_number))
         .otherwise(parse_instant(ts_text))
         .alias("_ts"),
     )

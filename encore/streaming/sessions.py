@@ -97,7 +97,8 @@ def _session_fold(length: int):
             + tuple(waiting[c].tolist() for c in _CARRIED)
         )
         if len(waiting):
-            state.setTimeoutTimestamp(int(waiting["_t"].max() // 1000) + 1)
+            # Wake as soon as the watermark passes the earliest waiting event.
+            state.setTimeoutTimestamp(int(waiting["_t"].min() // 1000) + 1)
 
     return run
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +23,6 @@ def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All logged rows with their ``batch_id``; empty when nothing was logged."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch_id", F.lit(None).cast("int"))
-
-
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last emitted row of every key in an update-mode batch log.
 
@@ -42,11 +34,23 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).drop("_rank", "batch_id")
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other failure to read stops the caller.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of the newest batch in a versioned table, or None when empty."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    stored = read_if_present(spark, path)
+    if stored is None:
         return None
     newest = stored.agg(F.max("batch_id")).first()[0]
     if newest is None:
@@ -56,9 +60,8 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
 
 def version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows of the newest version written by a batch earlier than ``batch_id``."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    stored = read_if_present(spark, path)
+    if stored is None:
         return None
     earlier = stored.filter(F.col("batch_id") < batch_id)
     newest = earlier.agg(F.max("batch_id")).first()[0]

@@ -42,8 +42,12 @@ def read_message_stream(
 
 
 def stored_topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored ``event_messages`` table of ``base_dir`` as a stream."""
-    return read_message_stream(spark, base_dir, glob="event_messages.parquet")
+    """The stored ``event_messages`` table of ``base_dir`` as a stream.
+
+    The table may be one file or a folder of part files.  The braces make the
+    path a pattern, which matches either; a plain path must be a folder.
+    """
+    return read_message_stream(spark, f"{base_dir}/{{event_messages.parquet}}")
 
 
 def write_replay_slices(messages: DataFrame, out_dir: str, slices: int = 8) -> int:

@@ -131,3 +131,16 @@ def test_decode_whole_topic_keeps_every_message(spark):
     decoded = messages.decode_event_messages(raw)
     assert decoded.count() == raw.count()
     assert decoded.select("partition", "offset").distinct().count() == raw.select("partition", "offset").distinct().count()
+
+
+def test_decode_flags_everything_that_is_not_one_json_object(spark):
+    good = ['{"event_id": "a", "event_ts": 1704067200}', '{"event_id": "a", "event_ts": 1704067200000}', "{}"]
+    # Made-up payloads, damaged on purpose.
+    bad = ['{"event_id": "a"} trailing', '{"a": 1} {"b": 2}', "{'event_id': 'a'}", '{"event_id": NaN}', '{"event_id": "a"}}', "[1]", "5"]
+    rows = [(p.encode(), k) for k, p in enumerate(good + bad)]
+    raw = spark.createDataFrame(rows, "value binary, offset long").selectExpr(
+        "value", "offset", "0 as partition", "timestamp_seconds(0) as timestamp"
+    )
+    decoded = messages.decode_event_messages(raw).selectExpr("offset", "is_corrupt", "unix_seconds(event_ts) as s").collect()
+    assert [r.is_corrupt for r in sorted(decoded)] == [False] * len(good) + [True] * len(bad)
+    assert [r.s for r in sorted(decoded)][:3] == [1704067200, 1704067200000, None]

@@ -241,3 +241,21 @@ def test_live_summary_resumes_from_its_checkpoints(spark, scratch):
     assert rows_of_spark(live.song_leaderboard_from_summary(summary, 10)) == rows_of_spark(
         live_ops.song_leaderboard(ev, 10)
     )
+
+
+def test_streams_read_a_topic_of_many_files(spark, scratch):
+    base = data_dir("sf0.001")
+    topic = spark.read.parquet(f"{base}/event_messages.parquet")
+    topic.repartition(3).write.parquet(f"{scratch}/event_messages.parquet")
+    one = streams.live_overview_stream(spark, base).collect()
+    assert one[0][0] > 0 and streams.live_overview_stream(spark, scratch).collect() == one
+    assert streams.live_song_leaderboard_stream(spark, scratch, k=20).count() == 20
+
+
+def test_streaming_sessions_release_all_that_the_watermark_passed(spark):
+    base = data_dir("sf0.001")
+    released = streams.streaming_sessions(spark, base).select("event_id", "user_id", "event_ts").collect()
+    last = max(r.event_ts for r in released)
+    events = message_events(spark.read.parquet(f"{base}/event_messages.parquet"))
+    due = events.where(F.col("user_id").isNotNull() & (F.col("event_ts") <= F.lit(last))).count()
+    assert len(released) == due
