@@ -146,14 +146,18 @@ def scan_licenses(
     Null and empty texts have no words and no labels.  Repeated rows give
     repeated results, and other columns, whatever their names, are not read.
     """
-    fixed = [(tuple(folded_words(p.encode())), label) for p, label in phrases.items()]
+    fixed = [(folded_words(p.encode()), label) for p, label in phrases.items()]
     notices = [(folded_words(t.encode()), label) for label, t in templates]
-    automaton = SuffixAutomaton([list(words) for words, _ in fixed + notices])
+    automaton = SuffixAutomaton([words for words, _ in fixed + notices])
     # Phrases that end where a state ends: its own and those of all its suffixes.
     whole: list[set[tuple[int, str]]] = [set() for _ in automaton.ends]
     for state in sorted(range(1, len(whole)), key=automaton.length.__getitem__):
-        own = {fixed[k] for k, at in automaton.ends[state] if k < len(fixed) and at == len(fixed[k][0])}
-        whole[state] = whole[automaton.link[state]] | {(len(words), label) for words, label in own}
+        shorter = automaton.length[automaton.link[state]]
+        whole[state] = whole[automaton.link[state]] | {
+            (at, fixed[k][1])
+            for k, at in automaton.ends[state]
+            if k < len(fixed) and at == len(fixed[k][0]) and shorter < at <= automaton.length[state]
+        }
     ends_in = [[(k, at) for k, at in sorted(ends) if k >= len(fixed)] for ends in automaton.ends]
 
     def scan(value: bytes | None) -> tuple:

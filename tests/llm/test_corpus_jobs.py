@@ -85,7 +85,7 @@ def test_classifiers_learn(spark):
     assert right.first()[0] > 0.9
     judged = quality.judge_quality(documents, train)
     assert judged.count() == len(texts) + len(odd_rows())
-    assert held(judged).agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+    assert held(judged.drop("quality")).agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
     none = known.limit(0)
     assert toxicity.score_toxicity(documents, none).where("score >= 0.5").count() == 0
     assert quality.judge_quality(documents, none).count() == documents.count()
