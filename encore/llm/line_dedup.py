@@ -4,7 +4,9 @@ A line is the set of its words, and two lines match at a Jaccard similarity of
 at least 0.8.  The join is exact.  Words are ordered by rarity over the whole
 corpus, and matching lines must share one of their first, rarest words (the
 prefix).  Lines of too different length, or whose shared word stands too late to
-leave enough in common, are passed over, and the rest is verified word by word.
+leave enough in common, are passed over.  So are lines whose 64-bit word maps
+differ in more bits than similar lines can have differing words.  The rest is
+verified word by word.
 
 Equal lines are one set from the start.  Each set is first compared with the
 earliest set under each of its prefix words.  Only sets without a match go on to
@@ -33,6 +35,10 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     ).withColumn("words", _words(F.col("words")))
 
 
+def _add_bit(bits: Column, word: Column) -> Column:
+    return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+
+
 def _rarity(lines: DataFrame) -> Column:
     """An array that gives each of 2**14 hashed word places the magnitude of its count.
 
@@ -71,27 +77,27 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
             "at",
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
+            F.aggregate("ordered", F.lit(0).cast("long"), _add_bit).alias("bits"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
     rows = stored(sets, "line-sets")
-    first = rows.groupBy("key", "size").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.count("*").alias("n"))
+    first = rows.groupBy("key", "size").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits"), F.count("*").alias("n"))
     first = stored(first, "line-firsts")
     copied = first.where("n > 1").select("key", "size", F.col("at").alias("first"))
     copies = rows.select("at", "key", "size").join(copied, ["key", "size"]).where("at > first").select("at", "key", "size")
     copies = stored(copies, "line-copies")
 
-    entries = first.select("at", "size", F.posexplode("prefix").alias("place", "word"))
-    # Hashes of one word are met by chance by others, so the word's own count decides.
+    entries = first.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word"))
     words = entries.groupBy("word").agg(F.min("at").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(words.select("word", "pivot"), "word"), "line-entries")
 
-    heads = entries.where("at = pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "place")])
+    heads = entries.where("at = pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "bits", "place")])
     later = entries.where("at > pivot")
     matches = _verified(_candidates(heads, later), documents, doc_id, text)
 
     open_ = later.join(matches.select("at"), "at", "left_anti")
-    earlier = entries.where("at > pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "place")])
+    earlier = entries.where("at > pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "bits", "place")])
     matches = matches.union(_verified(_candidates(earlier, open_), documents, doc_id, text))
     similar = first.join(matches.select("at").distinct(), "at", "left_semi").select("at")
     return copies.select("at", F.lit(True).alias("exact")).union(similar.select("at", F.lit(False))).select(
@@ -106,6 +112,8 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     fits = (5 * F.least("size_a", "size") >= 4 * F.greatest("size_a", "size")) & (
         9 * common >= 4 * (F.col("size_a") + F.col("size"))
     )
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
+    fits &= 9 * differing <= F.col("size_a") + F.col("size")
     pairs = earlier.withColumnRenamed("word", "word_a").join(
         later, (F.col("word_a") == F.col("word")) & (F.col("at_a") < F.col("at")) & fits
     )
@@ -117,7 +125,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str) ->
     needed = pairs.select("at").union(pairs.select("at_a")).distinct()
     needed = stored(needed.select("at.*").groupBy("doc_id").agg(F.collect_set("line").alias("wanted")), "line-needed")
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    found = texts.join(hinted(needed), F.col("id").eqNullSafe(F.col("doc_id")))
+    found = texts.join(hinted(needed, 200_000), F.col("id").eqNullSafe(F.col("doc_id")))
     found = found.select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
     found = found.select(F.struct("doc_id", "line").alias("at"), _words(F.get("lines", F.col("line"))).alias("words"))
     found = stored(found, "line-words")
