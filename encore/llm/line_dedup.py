@@ -58,8 +58,9 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     Earlier means a smaller (doc_id, line).  ``exact`` tells lines whose words
     all stand in an earlier line and the other way round from merely similar ones.
 
-    Null and empty texts and lines without words match nothing.  Lines of
-    repeated ids share their places, and of lines in one place none is earlier.
+    Null and empty texts and lines without words match nothing.  Rows that
+    repeat an id share their places: equal lines there are one, and different
+    ones are told apart by a hash.
     A null id is smaller than all others.  Other columns are not read.
     """
     lines = _lines(documents, doc_id, text)
@@ -82,60 +83,64 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
         )
     )
     rows = stored(sets, "line-sets")
-    first = rows.groupBy("key", "size").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits"), F.count("*").alias("n"))
-    first = stored(first, "line-firsts")
+    first = rows.groupBy("key", "size").agg(
+        F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits"), F.count("*").alias("n")
+    )
+    # Numbers that rise with the place: short, so that the joins below move little.
+    first = stored(first.orderBy("at", "key").withColumn("number", F.monotonically_increasing_id()), "line-firsts")
     copied = first.where("n > 1").select("key", "size", F.col("at").alias("first"))
-    copies = rows.select("at", "key", "size").join(copied, ["key", "size"]).where("at > first").select("at", "key", "size")
-    copies = stored(copies, "line-copies")
-
-    entries = first.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word"))
-    words = entries.groupBy("word").agg(F.min("at").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(words.select("word", "pivot"), "word"), "line-entries")
-
-    heads = entries.where("at = pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "bits", "place")])
-    later = entries.where("at > pivot")
-    matches = _verified(_candidates(heads, later), documents, doc_id, text)
-
-    open_ = later.join(matches.select("at"), "at", "left_anti")
-    earlier = entries.where("at > pivot").select("word", *[F.col(c).alias(f"{c}_a") for c in ("at", "size", "bits", "place")])
-    matches = matches.union(_verified(_candidates(earlier, open_), documents, doc_id, text))
-    similar = first.join(matches.select("at").distinct(), "at", "left_semi").select("at")
-    return copies.select("at", F.lit(True).alias("exact")).union(similar.select("at", F.lit(False))).select(
-        "at.doc_id", "at.line", "exact"
+    copies = rows.select("at", "key", "size").join(copied, ["key", "size"]).where("at > first").select("at")
+
+    heads = _entries(first).groupBy("word").agg(
+        F.min(F.struct("number", "size", "bits", "place")).alias("head"), F.count("*").alias("n")
     )
+    heads = heads.where("n > 1").select("word", "head.*")
+    matches = _verified(_candidates(heads, _entries(first)), first, documents, doc_id, text)
+    left = first.join(matches, "number", "left_anti")
+    matches = matches.union(_verified(_candidates(_entries(first), _entries(left)), first, documents, doc_id, text))
+    similar = first.join(matches, "number", "left_semi").select("at", F.lit(False))
+    return copies.select("at", F.lit(True).alias("exact")).union(similar).select("at.doc_id", "at.line", "exact")
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """A row for each prefix word of each line."""
+    return lines.select("number", "size", "bits", F.posexplode("prefix").alias("place", "word"))
 
 
 def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Pairs (at_a, at) under a shared prefix word that pass the length and positional filters."""
+    """Pairs (number_a, number) under a shared prefix word that pass all filters."""
+    earlier = earlier.select(*[F.col(c).alias(f"{c}_a") for c in earlier.columns])
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
     common = left + F.least("place_a", "place")
-    fits = (5 * F.least("size_a", "size") >= 4 * F.greatest("size_a", "size")) & (
-        9 * common >= 4 * (F.col("size_a") + F.col("size"))
-    )
+    total = F.col("size_a") + F.col("size")
     differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
-    fits &= 9 * differing <= F.col("size_a") + F.col("size")
-    pairs = earlier.withColumnRenamed("word", "word_a").join(
-        later, (F.col("word_a") == F.col("word")) & (F.col("at_a") < F.col("at")) & fits
+    pairs = earlier.join(
+        later,
+        (F.col("word_a") == F.col("word"))
+        & (F.col("number_a") < F.col("number"))
+        & (5 * F.least("size_a", "size") >= 4 * F.greatest("size_a", "size"))
+        & (9 * common >= 4 * total)
+        & (9 * differing <= total),
     )
-    return stored(pairs.select("at_a", "at").distinct(), "line-pairs")
+    return stored(pairs.select("number_a", "number").distinct(), "line-pairs")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Those of the pairs whose full word sets are similar enough."""
-    needed = pairs.select("at").union(pairs.select("at_a")).distinct()
-    needed = stored(needed.select("at.*").groupBy("doc_id").agg(F.collect_set("line").alias("wanted")), "line-needed")
+def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The later lines of those pairs whose full word sets are similar enough."""
+    needed = pairs.select("number").union(pairs.select("number_a")).distinct()
+    needed = first.select("number", "at.*").join(needed, "number").groupBy("doc_id")
+    needed = stored(needed.agg(F.collect_list(F.struct("line", "number")).alias("wanted")), "line-needed")
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = texts.join(hinted(needed, 200_000), F.col("id").eqNullSafe(F.col("doc_id")))
-    found = found.select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line"))
-    found = found.select(F.struct("doc_id", "line").alias("at"), _words(F.get("lines", F.col("line"))).alias("words"))
+    found = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
+    found = found.select("one.number", _words(F.get("lines", F.col("one.line"))).alias("words"))
     found = stored(found, "line-words")
-    both = pairs.join(found, "at").join(
-        found.select(F.col("at").alias("at_a"), F.col("words").alias("words_a")), "at_a"
+    both = pairs.join(found, "number").join(
+        found.select(F.col("number").alias("number_a"), F.col("words").alias("words_a")), "number_a"
     )
     shared = F.size(F.array_intersect("words", "words_a"))
-    return stored(
-        both.where(9 * shared >= 4 * (F.size("words") + F.size("words_a"))).select("at").distinct(), "line-matches"
-    )
+    similar = 9 * shared >= 4 * (F.size("words") + F.size("words_a"))
+    return stored(both.where(similar).select("number").distinct(), "line-matches")
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
