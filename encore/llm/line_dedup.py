@@ -4,7 +4,7 @@ A line is the set of its words, and two lines match at a Jaccard similarity of
 at least 0.8.  The join is exact.  Words are ordered by rarity over the whole
 corpus, and matching lines must share one of their first, rarest words (the
 prefix).  Lines of too different length, or whose shared word stands too late to
-leave enough in common, are passed over.  So are lines whose 64-bit word maps
+leave enough in common, are passed over.  So are lines whose 128-bit word maps
 differ in more bits than similar lines can have differing words.  The rest is
 verified word by word.
 
@@ -35,8 +35,11 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     ).withColumn("words", _words(F.col("words")))
 
 
-def _add_bit(bits: Column, word: Column) -> Column:
-    return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+def _word_map(words: str, half: int) -> Column:
+    """64 bits, set by the hashes of half of all words."""
+    of_half = F.filter(words, lambda h: F.shiftright(h, 6).bitwiseAND(1) == half)
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+    return F.aggregate(of_half, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(bit(h)))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -78,13 +81,16 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
             "at",
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
-            F.aggregate("ordered", F.lit(0).cast("long"), _add_bit).alias("bits"),
+            _word_map("ordered", 0).alias("bits"),
+            _word_map("ordered", 1).alias("more"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
     rows = stored(sets, "line-sets")
     first = rows.groupBy("key", "size").agg(
-        F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits"), F.count("*").alias("n")
+        F.min("at").alias("at"),
+        *[F.first(c).alias(c) for c in ("prefix", "bits", "more")],
+        F.count("*").alias("n"),
     )
     # Numbers that rise with the place: short, so that the joins below move little.
     first = stored(first.orderBy("at", "key").withColumn("number", F.monotonically_increasing_id()), "line-firsts")
@@ -92,7 +98,7 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     copies = rows.select("at", "key", "size").join(copied, ["key", "size"]).where("at > first").select("at")
 
     heads = _entries(first).groupBy("word").agg(
-        F.min(F.struct("number", "size", "bits", "place")).alias("head"), F.count("*").alias("n")
+        F.min(F.struct("number", "size", "bits", "more", "place")).alias("head"), F.count("*").alias("n")
     )
     heads = heads.where("n > 1").select("word", "head.*")
     matches = _verified(_candidates(heads, _entries(first)), first, documents, doc_id, text)
@@ -104,7 +110,7 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 
 def _entries(lines: DataFrame) -> DataFrame:
     """A row for each prefix word of each line."""
-    return lines.select("number", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    return lines.select("number", "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
 
 
 def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
     common = left + F.least("place_a", "place")
     total = F.col("size_a") + F.col("size")
-    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
+    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(c))) for c in ("bits", "more"))
     pairs = earlier.join(
         later,
         (F.col("word_a") == F.col("word"))
