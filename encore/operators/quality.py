@@ -147,6 +147,11 @@ def _offending(check: Check) -> Column:
     return c.isNotNull() & bad
 
 
+def row_condition(check: Check) -> Column:
+    """Condition for a row that fails a check of single rows."""
+    return F.col(check.column).isNull() if check.kind == "not_null" else _offending(check)
+
+
 def offending_rows(df: DataFrame, check: Check) -> DataFrame:
     """The rows of ``df`` that fail ``check``; repeats kept."""
     if check.kind == "not_null":
