@@ -9,10 +9,11 @@ Texts that agree in all six registers of any of forty bands are candidates.
 Their similarity is first estimated from both sketches by maximum likelihood,
 given the set sizes.  What may reach the threshold is confirmed on full sets.
 
-Texts with equal sets are one class from the start.  In each band bucket all
-texts are first compared with a few pivots.  Most of a large group is then
-connected, and only pairs that are not connected yet are compared further, so a
-large group of copies never becomes all its pairs.
+Texts with equal sets are one class from the start.  Each band bucket has a few
+pivots, and every text is first compared with those that it shares most buckets
+with.  Most of a large group is then connected, and only pairs that are not
+connected yet are compared further, so a large group of copies never becomes all
+its pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PERCENT = 80
 _BASE = 1.001
 _HIGHEST = 65_535
 _MULTIPLIERS = np.random.default_rng(8).integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) | np.uint64(1)
+# Pivots that a text is compared with first; all that they leave apart is compared later.
+_NEAREST = 4
 # A pair is dropped unread if an estimate this far below the threshold would be
 # a deviation of more than five standard errors.
 _SLACK = 5 * np.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
@@ -161,7 +164,11 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     shared = shared.where("n > 1").select("key", "pivots")
     buckets = stored(buckets.join(shared, "key"), "near-buckets")
 
+    # The more buckets a text shares with a pivot, the more alike they are.
     pairs = buckets.select(F.explode("pivots").alias("pivot"), "id").where("id != pivot")
+    pairs = pairs.groupBy("id", "pivot").agg(F.count("*").alias("n")).groupBy("id")
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("n", "pivot")), asc=False), 1, _NEAREST)
+    pairs = pairs.agg(nearest.alias("nearest")).select("id", F.explode("nearest.pivot").alias("pivot"))
     pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     links = _links(pairs, classes, texts)
     groups = connected_components(links)
