@@ -1,9 +1,10 @@
 """Scores texts for toxicity by how well they compress.
 
 Two zstandard dictionaries are trained: one on ordinary text, one on what is
-typical of toxic text.  They share an ordinary background and have equal size.
-A window of words that compresses clearly better with the toxic dictionary than
-with the ordinary one holds toxic wording.  How often and how strongly that
+typical of toxic text: words, and phrases of otherwise ordinary words.  They
+share an ordinary background and have equal size.  A word, or a window of several
+words, that compresses clearly better with the toxic dictionary than with the
+ordinary one holds toxic wording.  How often and how strongly that
 happens in a text is turned into a probability by a regression on labelled rows
 that the dictionaries have not seen.
 """
@@ -21,24 +22,27 @@ from encore.llm.learning import fit_logistic, fold, labelled_sample, probability
 from encore.llm.tables import map_texts, read_table
 from encore.llm.words import folded_text, mix, word_hashes
 
-WINDOW = 1
+# Words in a window that is searched for phrases, and in the longest phrase.
+WINDOW = 6
+LONGEST = 3
 # Training rows per label, and the longest text among them, in bytes.
 PER_LABEL = 2000
 MOST_BYTES = 100_000
 _BACKGROUND = 12_000
 _MARGINS = (2, 3, 4, 5, 6)
 _LEAD = 100
-_KNOWN = 200_000  # windows whose result a task remembers
+_KNOWN = 200_000  # words whose result a task remembers
 
 
 class CompressionDistance:
     """Compares windows of words under a toxic and an ordinary dictionary."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
+    def __init__(self, toxic: bytes, ordinary: bytes, phrases: bool = False):
         self.dictionaries = toxic, ordinary
+        self.phrases = phrases
 
     def __getstate__(self):
-        return {"dictionaries": self.dictionaries}
+        return {"dictionaries": self.dictionaries, "phrases": self.phrases}
 
     @cached_property
     def _compressors(self):
@@ -71,54 +75,89 @@ class CompressionDistance:
         return len(ordinary.compress(window)) - len(toxic.compress(window))
 
     def features(self, text: bytes | None) -> list[float]:
-        """How many bytes windows save with the toxic dictionary: shares above margins, most, mean."""
+        """How many bytes words and windows save with the toxic dictionary: shares above margins, most, mean.
+
+        Windows overlap by all but one word of the longest phrase, so none is
+        cut.  Without toxic phrases to look for, they count as saving nothing.
+        """
         words = folded_text(text).split()
         known, saving = self._known, self._saving
-        saved = np.zeros(max(1, -(-len(words) // WINDOW)))
-        for k in range(0, len(words), WINDOW):
-            window = b" ".join(words[k : k + WINDOW])
-            if window not in known:
+        saved = np.zeros(max(1, len(words)))
+        for k, word in enumerate(words):
+            if word not in known:
                 if len(known) >= _KNOWN:
                     known.clear()
-                known[window] = saving(window)
-            saved[k // WINDOW] = known[window]
-        shares = [float(np.mean(saved >= m)) for m in _MARGINS]
-        return [*np.sqrt(shares), *shares, saved.max() / 10, saved.mean() / 10, 10 / (10 + len(saved))]
+                known[word] = saving(word)
+            saved[k] = known[word]
+        starts = range(0, max(1, len(words) - LONGEST + 1), WINDOW - LONGEST + 1) if self.phrases else [0]
+        windows = np.zeros(len(starts))
+        if self.phrases:
+            windows[:] = [saving(b" ".join(words[k : k + WINDOW])) for k in starts]
+        return [*_summary(saved), *_summary(windows), 10 / (10 + len(saved))]
+
+
+def _summary(saved: np.ndarray) -> list[float]:
+    shares = [float(np.mean(saved >= m)) for m in _MARGINS]
+    return [*np.sqrt(shares), *shares, saved.max() / 10, saved.mean() / 10]
+
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    runs = words[: max(0, len(words) - size + 1)]
+    for k in range(1, size):
+        runs = mix(runs * np.uint64(3) + words[k : k + len(runs)])
+    return runs
 
-def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash, with the number of different words that it follows.
+
+def _contexts(texts: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``size`` words, with the number of different words that it follows.
 
     Copies of a text repeat contexts, so wording that spread by copying does not
     count as typical.
     """
-    hashes = [word_hashes(folded_text(t)) for t in texts]
-    pairs = [np.stack([h[1:], mix(h[:-1]) ^ h[1:]]) for h in hashes if len(h) > 1]
+    pairs = []
+    for words in texts:
+        runs = _runs(words, size)[1:]
+        pairs.append(np.stack([runs, mix(words[: len(runs)]) ^ runs]))
     if not pairs:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    words, both = np.concatenate(pairs, axis=1)
+    runs, both = np.concatenate(pairs, axis=1)
     _, firsts = np.unique(both, return_index=True)
-    return np.unique(words[firsts], return_counts=True)
-
-
-def _typical_words(toxic: list[bytes], ordinary: list[bytes], odds: float = 20.0) -> list[bytes]:
-    """Words of many toxic contexts and hardly any ordinary ones, the most telling last."""
-    words, counts = _contexts(toxic)
-    others, their_counts = _contexts(ordinary)
-    there = np.zeros(len(words))
-    if len(others):
-        at = np.minimum(np.searchsorted(others, words), len(others) - 1)
-        there = np.where(others[at] == words, their_counts[at], 0)
-    ratio = (counts + 0.1) * max(1, len(ordinary)) / ((there + 0.1) * max(1, len(toxic)))
-    telling = (counts >= max(5, 0.02 * len(toxic))) & (ratio >= odds)
-    wanted = dict(zip(words[telling].tolist(), counts[telling].tolist()))
-    found: dict[bytes, int] = {}
-    for text in toxic:
-        folded = folded_text(text)
-        for word, h in zip(folded.split(), word_hashes(folded).tolist()):
-            if h in wanted:
-                found[word] = wanted[h]
-    return sorted(found, key=lambda w: (found[w], w))
+    return np.unique(runs[firsts], return_counts=True)
+
+
+def _typical(toxic: list[bytes], ordinary: list[bytes], odds: float = 20.0) -> list[list[bytes]]:
+    """Words, then phrases of other words, with many toxic contexts and hardly any ordinary ones.
+
+    There is one list for the words and one for each length of phrase, longest
+    first, with the most telling last.
+    """
+    texts = [folded_text(t) for t in toxic]
+    hashes, others = [word_hashes(t) for t in texts], [word_hashes(folded_text(t)) for t in ordinary]
+    covered = [np.zeros(len(h) + 1, np.int64) for h in hashes]
+    result = []
+    for size in (1, *range(LONGEST, 1, -1)):
+        runs, counts = _contexts(hashes, size)
+        there = dict(zip(*(x.tolist() for x in _contexts(others, size))))
+        many = counts >= max(5, 0.02 * len(toxic))
+        wanted = {
+            run: count
+            for run, count in zip(runs[many].tolist(), counts[many].tolist())
+            if (count + 0.1) * max(1, len(ordinary)) >= odds * (there.get(run, 0) + 0.1) * max(1, len(toxic))
+        }
+        found: dict[bytes, int] = {}
+        keys = np.array(list(wanted), np.uint64)
+        for text, h, cover in zip(texts, hashes, covered):
+            here = _runs(h, size)
+            before = np.concatenate([[0], np.cumsum(cover[:-1] > 0)])
+            free = before[size:][: len(here)] == before[: len(here)]
+            places = np.flatnonzero(np.isin(here, keys) & free)
+            words = text.split() if len(places) else []
+            for at in places.tolist():
+                found[b" ".join(words[at : at + size])] = wanted[int(here[at])]
+                cover[at : at + size] = 1
+        result.append(sorted(found, key=lambda w: (found[w], w)))
+    return result
 
 
 def _trained(texts: list[bytes], size: int) -> bytes:
@@ -136,10 +175,12 @@ def train(rows: list[tuple[bytes, int, float]]) -> tuple[CompressionDistance, np
     fit = [r for k, r in enumerate(rows) if k % 3]
     toxic = [t for t, y, _ in fit if y]
     ordinary = [t for t, y, _ in fit if not y]
-    typical = b" " + b" ".join(_typical_words(toxic, ordinary))[-_BACKGROUND:] + b" "
+    words, *phrases = _typical(toxic, ordinary)
+    phrases = [p for of_size in phrases for p in of_size]
+    typical = b" " + b" ".join(phrases + words)[-_BACKGROUND:] + b" "
     content = _trained(ordinary, _BACKGROUND + len(typical))
     shared = content[len(typical) :]
-    distance = CompressionDistance(typical + shared, content)
+    distance = CompressionDistance(typical + shared, content, bool(phrases))
     held = rows[::3]
     if not held:
         return distance, np.zeros(len(distance.features(b""))), -1.0

@@ -91,6 +91,22 @@ def test_classifiers_learn(spark):
     assert quality.judge_quality(documents, none).count() == documents.count()
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    # Made-up texts: every word is as common in ordinary texts, only two phrases are not.
+    texts, labels = [], []
+    for k, text in enumerate(sentences(8, 1200, 70, 300)):
+        words, toxic = text.split(), int(k % 4 == 0)
+        for at in (k % 30, 35 + k % 30) if toxic else ():
+            words[at : at + 3] = [["w11", "w22", "w33"], ["w44", "w55", "w66"]][k // 4 % 2]
+        texts.append(" ".join(words))
+        labels.append((k + 1, toxic))
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(frame(spark, rows(texts)), known.where("doc_id % 3 != 0"))
+    held = scores.join(known, "doc_id").where("doc_id % 3 = 0")
+    found = {r.toxic: r.share for r in held.groupBy("toxic").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("share")).collect()}
+    assert found[1] > 0.7 and found[0] < 0.1
+
+
 def test_quality_counts():
     text = "a b c\na b c\n\n x# <y> é\na b c".encode()
     counts = quality.text_counts(text, quality.word_hashes(text))
