@@ -1,6 +1,6 @@
 """Groups near-duplicate texts with SetSketch registers.
 
-A text is the set of its word pairs.  Its sketch has 240 registers; each holds
+A text is the set of its shingles, runs of a few words.  Its sketch has 240 registers; each holds
 the smallest of exponentially distributed hashes over the set, on a logarithmic
 scale cut off at both ends.  Sketches of parts merge by taking the larger
 register, and two registers agree about as often as the sets overlap.
@@ -32,6 +32,7 @@ from encore.llm.words import mix, word_hashes
 BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 PERCENT = 80
+SHINGLE = 5  # words
 _BASE = 1.001
 _HIGHEST = 65_535
 _MULTIPLIERS = np.random.default_rng(8).integers(1, 2**63, (REGISTERS, 1), dtype=np.uint64) | np.uint64(1)
@@ -45,7 +46,7 @@ _SLACK = 5 * np.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
 _BITS_APART = int(64 * (1 - PERCENT / 100) + 5 * np.sqrt(128 * 0.1 * 0.9))
 
 
-def shingles(text: bytes | None, size: int = 2) -> np.ndarray:
+def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` words, A-Z lower-cased.
 
     A shorter text that has words is one run.
@@ -108,7 +109,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
     side = lambda df, key, *columns: df.select(
         F.col("id").alias(key), *[F.col(c).alias(f"{c} {key}") for c in columns]
@@ -121,18 +122,20 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     near = stored(known.mapInArrow(_hopeful, "a long, b long"), "near-pairs")
     needed = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id"))).distinct()
     needed = texts.join(hinted(stored(needed, "near-ids")), "id")
-    sets = map_texts(needed, ["id"], "text", lambda t: (shingles(t).tobytes(),), "shingles binary")
+    sets = map_texts(needed, ["id"], "text", lambda t: (shingles(t, shingle).tobytes(),), "shingles binary")
     sets = stored(sets.dropDuplicates(["id"]), "near-sets")
     full = near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     full = full.select("a", "b", "shingles a", "shingles b")
     return stored(full.mapInArrow(_confirmed, "a long, b long"), "near-links")
 
 
-def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE
+) -> DataFrame:
     """The group of each text: doc_id, n_shingles and component_id, the group's smallest id.
 
-    Two texts are linked if their sets of word pairs have a Jaccard similarity
-    of at least 0.8, and a group is all that links connect.  Null texts and
+    Two texts are linked if their sets of runs of ``shingle`` words have a Jaccard
+    similarity of at least 0.8, and a group is all that links connect.  Null texts and
     texts without words have no shingles and are groups of their own.  Ids are
     integers.  Rows that repeat an id share a group; rows without an id are in
     the group that their text belongs to, or in none (null) if no row of it has
@@ -141,7 +144,7 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
 
     def describe(value: bytes | None) -> tuple:
-        found = shingles(value)
+        found = shingles(value, shingle)
         mark = [int(mix(found ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
         registers = sketch(found)
         bits = np.packbits((registers[:128] & 1).astype(bool)).view("<i8").tolist()
@@ -170,7 +173,7 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("n", "pivot")), asc=False), 1, _NEAREST)
     pairs = pairs.agg(nearest.alias("nearest")).select("id", F.explode("nearest.pivot").alias("pivot"))
     pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    links = _links(pairs, classes, texts)
+    links = _links(pairs, classes, texts, shingle)
     groups = connected_components(links)
 
     # What the pivots left apart: all that is outside of its bucket's first pivot's group, against the bucket.
@@ -198,7 +201,7 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
         & (~F.col("apart") | (F.col("a") < F.col("id"))),
     )
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    links = links.union(_links(rest, classes, texts))
+    links = links.union(_links(rest, classes, texts, shingle))
     groups = connected_components(links)
 
     whole = classes.select(*marks, F.col("id").alias("first")).join(
@@ -212,18 +215,20 @@ def group_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
 
 
-def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE
+) -> DataFrame:
     """The rows whose id is the smallest of their group, with all their columns.
 
     Rows that repeat an id stay or go together, and rows without an id stay.
     """
-    groups = group_near_duplicates(documents, doc_id, text)
+    groups = group_near_duplicates(documents, doc_id, text, shingle)
     gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id to drop")).distinct()
     gone = hinted(stored(gone, "near-dropped"))
     return documents.join(gone, documents[doc_id] == gone["id to drop"], "left_anti")
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document, and whether it stays for its group."""
-    found = group_near_duplicates(read_table(spark, folder, "documents"))
+    """The near-duplicate group of every document by its word pairs, and whether it stays for its group."""
+    found = group_near_duplicates(read_table(spark, folder, "documents"), shingle=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

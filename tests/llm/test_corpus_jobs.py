@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+import pytest
 from corpus import frame, odd_rows, rows, sentences
 from pyspark.sql import functions as F
 
@@ -28,14 +29,15 @@ def test_mix_reaches_targets(spark):
     assert words[0] == words[1] and abs(words[0] - 1.5 * total) <= 5
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_equal_brute_force(spark, size):
     base = sentences(5, 12, 80)
     change = lambda t, step: " ".join("new" if k % step == 3 else w for k, w in enumerate(t.split()))
     data = rows([*base, *[change(t, s) for t in base[:6] for s in (50, 30, 17, 9)], base[0].upper()]) + odd_rows()[:7]
     sets, parent = {}, {}
     for r in data:
         w = (r[1] or "").lower().split()
-        sets[r[0]] = set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} if w else set()
+        sets[r[0]] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
         parent[r[0]] = r[0]
     def top(x):
         return x if parent[x] == x else top(parent[x])
@@ -44,12 +46,21 @@ def test_near_duplicates_equal_brute_force(spark):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((top(a), top(b)))
                 parent[y] = x
-    found = near_duplicates.group_near_duplicates(frame(spark, data)).collect()
+    found = near_duplicates.group_near_duplicates(frame(spark, data), shingle=size).collect()
     assert len(found) == len(data)
     for r in found:
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), top(r.doc_id))
 
 
+def test_texts_with_scattered_changes_stay(spark):
+    text = sentences(6, 1, 200, 5000)[0]
+    changed = " ".join("new" + w if k % 20 == 9 else w for k, w in enumerate(text.split()))
+    documents = frame(spark, rows([text, changed, text.upper()]))
+    kept = corpus_pipeline.near_dedup(spark, documents, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert near_duplicates.drop_near_duplicates(documents, shingle=2).count() == 1
+
+
 def test_archives_give_pages_back(spark, scratch):
     magic = warc.MAGIC
     fake = f"{magic}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
