@@ -22,7 +22,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Short public notices by which licences are usually named or granted.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, "
+
+# The notices that licences ask for or that usually name them, and the openings of their full texts.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
     (
@@ -31,15 +33,41 @@ TEMPLATES = [
         "software and associated documentation files",
     ),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
+    ("apache-2", "Apache License Version 2.0, January 2004"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by", "Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "Creative Commons Attribution 4.0 International Public License"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
+    ("gpl-3", _GNU.format("General Public License") + "either version 3 of the License"),
+    ("gpl-3", _GNU.format("General Public License") + "version 3"),
+    ("gpl-3", "GNU General Public License Version 3, 29 June 2007"),
     ("gpl-2", "licensed under the GNU General Public License, version 2"),
-    ("lgpl", "GNU Lesser General Public License"),
+    ("gpl-2", _GNU.format("General Public License") + "either version 2 of the License"),
+    ("gpl-2", _GNU.format("General Public License") + "version 2"),
+    (
+        "gpl-2",
+        "under the terms of the GNU General Public License version 2 as published by the Free "
+        "Software Foundation",
+    ),
+    ("gpl-2", "GNU General Public License Version 2, June 1991"),
+    ("gpl-1", _GNU.format("General Public License") + "either version 1, or any later version"),
+    ("gpl-1", "GNU General Public License Version 1, February 1989"),
+    ("agpl-3", _GNU.format("Affero General Public License") + "either version 3 of the License"),
+    ("agpl-3", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("lgpl", _GNU.format("Lesser General Public License") + "either version 3 of the License"),
+    ("lgpl", _GNU.format("Lesser General Public License") + "either version 2.1 of the License"),
+    ("lgpl", _GNU.format("Library General Public License") + "either version 2 of the License"),
+    ("lgpl", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("lgpl", "GNU Lesser General Public License Version 2.1, February 1999 Copyright (C)"),
+    ("lgpl", "GNU Library General Public License Version 2, June 1991"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
     ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2", "Mozilla Public License Version 2.0 1. Definitions"),
 ]
 
 

@@ -37,6 +37,35 @@ def test_licenses(spark):
     assert not by_id[4].spans and not by_id[904].spans
 
 
+def test_standard_notices(spark):
+    header = """# This {} is free software{} you can redistribute it and/or modify
+        # it under the terms of the GNU {} as published by
+        # the Free Software Foundation{} either version {} of the License, or
+        # (at your option) any later version."""
+    gpl, lesser = "General Public License", "Lesser General Public License"
+    title = """                GNU {}
+                       Version {}
+
+     Copyright (C) Free Software Foundation, Inc. <https://fsf.org/>
+     Everyone is permitted to copy and distribute verbatim copies"""
+    notices = [
+        ("gpl-3", header.format("program", ":", gpl, ",", "3")),
+        ("gpl-2", header.format("program", ";", gpl, ";", "2")),
+        ("lgpl", header.format("library", ";", lesser, ";", "2.1")),
+        ("lgpl", header.format("library", ":", lesser, ",", "3")),
+        ("agpl-3", header.format("program", ":", "Affero " + gpl, ",", "3")),
+        ("gpl-3", title.format(gpl.upper(), "3, 29 June 2007")),
+        ("gpl-2", title.format(gpl.upper(), "2, June 1991")),
+        ("lgpl", title.format(lesser.upper(), "3, 29 June 2007")),
+        ("mpl-2", "Mozilla Public License Version 2.0\n======\n\n1. Definitions"),
+        ("", "Some other software is covered by the GNU Lesser General Public License instead."),
+        ("", 'means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1'),
+    ]
+    found = licenses.scan_licenses(frame(spark, rows([text for _, text in notices]))).collect()
+    labels = {r.doc_id: ",".join(sorted({s.label for s in r.spans})) for r in found}
+    assert [labels[k + 1] for k in range(len(notices))] == [label for label, _ in notices]
+
+
 def test_contamination(spark, monkeypatch):
     parts = sentences(1, 12, 15)
     items = [(k, p) for k, p in enumerate(parts[:6])] + [(6, "Short Item"), (7, None), (None, parts[6]), (0, parts[0])]
