@@ -28,9 +28,9 @@ from encore.llm.tables import read_table
 
 # How the vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 200_000
 _LONGEST_KEPT = 64
-_BATCH_SIZE = 8 << 20  # characters that are encoded at once
+_BATCH_SIZE = 2 << 20  # characters that are encoded at once
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
