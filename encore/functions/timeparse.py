@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 ISO_DATE_TIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
+LONG_FRACTION = r"(\.\d{6})\d+"
 MOST_SECONDS = (2**63 - 1) // 1_000_000
 BARE_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 EPOCH_SECONDS = r"^-?\d+\z"
@@ -28,9 +29,15 @@ def parse_instant(
     *,
     bare_date: bool = False,
     epoch_seconds: bool = False,
+    any_fraction: bool = False,
 ) -> Column:
-    """Text to a UTC instant (``TimestampType``), NULL when unreadable."""
+    """Text to a UTC instant (``TimestampType``), NULL when unreadable.
+
+    With ``any_fraction``, a fraction of more than six digits is cut to microseconds.
+    """
     t = F.col(text) if isinstance(text, str) else text
+    if any_fraction:
+        t = F.regexp_replace(t, LONG_FRACTION, "$1")
     zone = F.regexp_extract(t, ISO_DATE_TIME, 4)
     zoned = F.when(zone == "", F.concat(t, F.lit("Z"))).otherwise(t)
     parsed = F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))

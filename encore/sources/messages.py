@@ -23,7 +23,9 @@ CORRUPT_COLUMN = "_corrupt_record"
 PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
 
 # The parser stops at the end of the first value, so text behind it would pass
-# unseen.  Inside a wrapping object, everything up to ``end`` must be valid.
+# unseen.  Inside a wrapping object, everything up to ``end`` must be valid.  A
+# payload could still close the object early and add members of its own, so it must
+# also be the only element of an array, where members are not allowed.
 WRAPPED_SCHEMA = T.StructType(
     [
         T.StructField("payload", PAYLOAD_SCHEMA),
@@ -31,11 +33,13 @@ WRAPPED_SCHEMA = T.StructType(
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
+LISTED_SCHEMA = "array<struct<event_id string>>"
 STRICT_JSON = {
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+STRICT_LIST = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The event time read as a JSON integer (NULL when it is a string).
 EPOCH_SCHEMA = T.StructType([T.StructField("event_ts", T.LongType())])
@@ -62,6 +66,9 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
         F.from_json(
             F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')), WRAPPED_SCHEMA, STRICT_JSON
         ).alias("w"),
+        F.size(
+            F.from_json(F.concat(F.lit("["), payload, F.lit("]")), LISTED_SCHEMA, STRICT_LIST)
+        ).alias("values"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition"),
         F.col("offset"),
@@ -71,6 +78,7 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
         F.col("w.payload").isNotNull()
         & F.col("w.end").eqNullSafe(1)
         & F.col(f"w.{CORRUPT_COLUMN}").isNull()
+        & F.col("values").eqNullSafe(1)
     )
     bad_json = ~blank & ~valid
     flagged = parsed.select(
@@ -89,7 +97,7 @@ def decode_with_reason(raw: DataFrame) -> DataFrame:
     timed = flagged.select(
         "*",
         F.when(ts_text.rlike(EPOCH_SECONDS), epoch_instant(as_number))
-        .otherwise(parse_instant(ts_text))
+        .otherwise(parse_instant(ts_text, any_fraction=True))
         .alias("_ts"),
     )
     reason = F.when(F.col("_bad_json"), F.lit(MALFORMED_JSON)).when(
@@ -177,7 +185,7 @@ k AS (
   SELECT *, CASE WHEN present AND NOT bad_json THEN p ELSE '{}' END AS pj FROM j
 ),
 f AS (
-  SELECT *, json_extract_string(pj, '$.event_ts') AS ts_text, json_type(pj, '$.event_ts') AS ts_type
+  SELECT *, regexp_replace(json_extract_string(pj, '$.event_ts'), '(\\.\\d{6})\\d+', '\\1') AS ts_text, json_type(pj, '$.event_ts') AS ts_type
   FROM k
 ),
 t AS (

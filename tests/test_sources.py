@@ -136,7 +136,9 @@ def test_decode_whole_topic_keeps_every_message(spark):
 def test_decode_flags_everything_that_is_not_one_json_object(spark):
     good = ['{"event_id": "a", "event_ts": 1704067200}', '{"event_id": "a", "event_ts": 1704067200000}', "{}"]
     # Made-up payloads, damaged on purpose.
-    bad = ['{"event_id": "a"} trailing', '{"a": 1} {"b": 2}', "{'event_id': 'a'}", '{"event_id": NaN}', '{"event_id": "a"}}', "[1]", "5"]
+    bad = ['{"event_id": "a"} trailing', '{"a": 1} {"b": 2}', "{'event_id': 'a'}", '{"event_id": NaN}', '{"event_id": "a"}}', "[1]", "5",
+           '{"event_id": "a"},"x":1', '{"event_id": "a"},"payload":{"event_id": "b"}', '{"event_id": "a"},{"event_id": "b"}',
+           '{"event_id": "a"}],[{"event_id": "b"}', "{", '"a"']
     rows = [(p.encode(), k) for k, p in enumerate(good + bad)]
     raw = spark.createDataFrame(rows, "value binary, offset long").selectExpr(
         "value", "offset", "0 as partition", "timestamp_seconds(0) as timestamp"
@@ -144,3 +146,17 @@ def test_decode_flags_everything_that_is_not_one_json_object(spark):
     decoded = messages.decode_event_messages(raw).selectExpr("offset", "is_corrupt", "unix_seconds(event_ts) as s").collect()
     assert [r.is_corrupt for r in sorted(decoded)] == [False] * len(good) + [True] * len(bad)
     assert [r.s for r in sorted(decoded)][:3] == [1704067200, 1704067200000, None]
+
+
+def test_payload_times_keep_microseconds_of_longer_fractions(spark):
+    # Made-up payloads.
+    times = ["2024-03-05T10:00:00.1234567Z", "2024-03-05 10:00:00.123456789+02:00", "2024-03-05T10:00:00.5"]
+    rows = [(f'{{"event_ts": "{t}"}}'.encode(), k) for k, t in enumerate(times)]
+    raw = spark.createDataFrame(rows, "value binary, offset long").selectExpr(
+        "value", "offset", "0 as partition", "timestamp_seconds(0) as timestamp"
+    )
+    decoded = messages.decode_event_messages(raw).selectExpr("offset", "is_corrupt", "unix_micros(event_ts) as us").collect()
+    start = 1709632800_000000
+    assert [tuple(r) for r in sorted(decoded)] == [
+        (0, False, start + 123456), (1, False, start - 7200_000000 + 123456), (2, False, start + 500000),
+    ]
