@@ -33,9 +33,18 @@ from encore.sources.messages import (
 )
 from encore.streaming import live
 from encore.streaming.job import StreamPaths, start_streams
+from encore.streaming.lateness import read_late_counts, start_late_counts
 from encore.streaming.landing import start_landing
 from encore.streaming.sessions import streaming_sessions as sessionize
-from encore.streaming.sinks import batch_log_writer, latest_per_key, latest_version, read_if_present, version_before
+from encore.streaming.progress import ProgressLog
+from encore.streaming.sinks import (
+    LiveTable,
+    latest_per_key,
+    latest_version,
+    read_if_present,
+    version_before,
+    write_version,
+)
 from encore.streaming.source import replay_stream, stored_topic_stream, write_replay_slices
 from encore.streaming.upsert import start_song_daily_upsert
 from encore.streaming.windowed import WINDOWED, start_windowed, windowed_aggregate
@@ -101,11 +110,10 @@ def _versioned(
     the newest version."""
     paths = _root(spark, name, root)
     table = paths.table(name)
-    writer = batch_log_writer(table)
     q = (
         stream.writeStream.queryName(name)
         .outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: writer(derive(batch), batch_id))
+        .foreachBatch(lambda batch, batch_id: write_version(derive(batch), table, batch_id))
         .option("checkpointLocation", paths.checkpoint(name))
         .trigger(**DRAIN)
         .start()
@@ -119,12 +127,21 @@ def _empty_like(spark: SparkSession, base_dir: str, derive) -> DataFrame:
     return derive(events)
 
 
-def _summary_versions(table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    """``foreachBatch`` function: new version = merge(version before this batch, batch)."""
+def _summary_versions(
+    table: str,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    publish: Callable[[SparkSession], None] | None = None,
+):
+    """``foreachBatch`` function: new version = merge(version before this batch, batch).
+
+    ``publish`` then refreshes the figures that are derived from the summary.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = version_before(batch.sparkSession, table, batch_id)
-        merge(previous, batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_version(merge(previous, batch), table, batch_id)
+        if publish:
+            publish(batch.sparkSession)
 
     return apply
 
@@ -136,13 +153,15 @@ def start_summary(
     trigger: dict | None = None,
     source: Callable[[], DataFrame] | None = None,
     top: int = 10,
+    publish: Callable[[SparkSession], None] | None = None,
 ) -> list[StreamingQuery]:
     """Starts the two queries that keep the live summary: new keys and the tally.
 
     ``source`` makes the message stream (default: the stored topic of
     ``base_dir``); each query reads its own copy of it.  ``top`` is the length of
     the longest leaderboard that the summary must serve; one more candidate is
-    kept, as a leaderboard may leave out the NULL key.
+    kept, as a leaderboard may leave out the NULL key.  ``publish`` runs after
+    every micro-batch of either query.
     """
     trigger = trigger or DRAIN
     source = source or (lambda: stored_topic_stream(spark, base_dir))
@@ -150,7 +169,7 @@ def start_summary(
         live.new_keys(message_events(source()))
         .writeStream.queryName("live_new_keys")
         .outputMode("append")
-        .foreachBatch(_summary_versions(paths.table("distinct_counts"), live.add_new_keys))
+        .foreachBatch(_summary_versions(paths.table("distinct_counts"), live.add_new_keys, publish))
         .option("checkpointLocation", paths.checkpoint("distinct_counts"))
         .trigger(**trigger)
         .start()
@@ -159,7 +178,7 @@ def start_summary(
         live.tally(message_events(source()))
         .writeStream.queryName("live_tally")
         .outputMode("update")
-        .foreachBatch(_summary_versions(paths.table("tally_summary"), partial(live.merge_tally, k=top + 1)))
+        .foreachBatch(_summary_versions(paths.table("tally_summary"), partial(live.merge_tally, k=top + 1), publish))
         .option("checkpointLocation", paths.checkpoint("tally_summary"))
         .trigger(**trigger)
         .start()
@@ -176,13 +195,31 @@ def read_summary(spark: SparkSession, base_dir: str, paths: StreamPaths) -> Data
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def start_figure(
+    spark: SparkSession,
+    base_dir: str,
+    paths: StreamPaths,
+    name: str,
+    derive: Callable[[DataFrame], DataFrame],
+    trigger: dict | None = None,
+    source: Callable[[], DataFrame] | None = None,
+    top: int = 10,
+) -> list[StreamingQuery]:
+    """Starts the live summary and refreshes the table ``name`` from it after every micro-batch."""
+    table = LiveTable(paths.table(name))
+
+    def publish(session: SparkSession) -> None:
+        table.refresh(session, lambda: derive(read_summary(session, base_dir, paths)))
+
+    return start_summary(spark, base_dir, paths, trigger, source, top, publish)
+
+
 def _summary_figure(name: str, derive: Callable[[DataFrame], DataFrame], top: int = 10):
     def run(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
         paths = _root(spark, name, root)
-        _drain(*start_summary(spark, base_dir, paths, top=top))
-        figure = derive(read_summary(spark, base_dir, paths))
-        figure.write.mode("overwrite").parquet(paths.table(name))
-        return spark.read.parquet(paths.table(name))
+        _drain(*start_figure(spark, base_dir, paths, name, derive, top=top))
+        figure = latest_version(spark, paths.table(name))
+        return derive(read_summary(spark, base_dir, paths)) if figure is None else figure
 
     run.__name__ = name
     return run
@@ -218,7 +255,7 @@ def _recent_merger(table: str, n: int):
         spark = batch.sparkSession
         kept = version_before(spark, table, batch_id)
         merged = live.merge_recent(kept, batch.select("event_ts", "event_id", *RECENT_COLUMNS), n)
-        merged.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_version(merged, table, batch_id)
 
     return merge
 
@@ -266,29 +303,13 @@ def dashboard_snapshot(spark: SparkSession, base_dir: str, root: str | None = No
     return spark.read.parquet(paths.table("snapshot"))
 
 
-def _progress_rows(queries: list[StreamingQuery]) -> list[tuple]:
-    rows = []
-    for q in queries:
-        for p in q.recentProgress:
-            dropped = sum(int(s.get("numRowsDroppedByWatermark", 0)) for s in p.get("stateOperators", []))
-            rows.append(
-                (
-                    q.name,
-                    int(p["batchId"]),
-                    int(p.get("numInputRows", 0)),
-                    float(p.get("inputRowsPerSecond") or 0.0),
-                    float(p.get("processedRowsPerSecond") or 0.0),
-                    int(p.get("durationMs", {}).get("triggerExecution", 0)),
-                    dropped,
-                )
-            )
-    return rows
-
-
-PROGRESS_SCHEMA = (
-    "query string, batch_id long, input_rows long, input_rows_per_second double, "
-    "processed_rows_per_second double, trigger_ms long, rows_dropped_by_watermark long"
-)
+def _with_progress(spark: SparkSession, paths: StreamPaths, start: Callable[[], list[StreamingQuery]]) -> DataFrame:
+    """Drains the queries that ``start`` starts; returns all of their progress updates."""
+    with ProgressLog(spark, paths.table("progress")) as log:
+        queries = start()
+        _drain(*queries)
+        log.wait_for(queries)
+    return log.table()
 
 
 def _replayed(spark: SparkSession, base_dir: str, paths: StreamPaths, slices: int) -> DataFrame:
@@ -300,16 +321,13 @@ def _replayed(spark: SparkSession, base_dir: str, paths: StreamPaths, slices: in
 def late_event_drops(
     spark: SparkSession, base_dir: str, root: str | None = None, slices: int = 8
 ) -> DataFrame:
-    """Replays the topic in arrival order through the three windowed aggregates
-    and reports, per query and micro-batch, the late contributions dropped."""
+    """Replays the topic in arrival order and reports, per windowed aggregate and
+    micro-batch, how many event contributions come too late for their window."""
     paths = _root(spark, "late_event_drops", root)
     decoded = decode_event_messages(_replayed(spark, base_dir, paths, slices))
-    queries = [
-        start_windowed(decoded, name, paths.table(name), paths.checkpoint(name), DRAIN)
-        for name in WINDOWED
-    ]
-    _drain(*queries)
-    return spark.createDataFrame(_progress_rows(queries), PROGRESS_SCHEMA)
+    report = paths.table("late_contributions")
+    _drain(start_late_counts(decoded, report, paths.table("watermarks"), paths.checkpoint("late"), DRAIN))
+    return read_late_counts(spark, report)
 
 
 def stream_throughput(
@@ -318,23 +336,20 @@ def stream_throughput(
     """Replays the topic through the raw landing and reports processed events per
     wall-clock second for each micro-batch."""
     paths = _root(spark, "stream_throughput", root)
-    q = start_landing(
-        _replayed(spark, base_dir, paths, slices), paths.table("raw_events"),
-        paths.checkpoint("raw_events"), DRAIN,
-    )
-    _drain(q)
-    return spark.createDataFrame(_progress_rows([q]), PROGRESS_SCHEMA).drop(
-        "rows_dropped_by_watermark"
+    messages = _replayed(spark, base_dir, paths, slices)
+    progress = _with_progress(
+        spark, paths,
+        lambda: [start_landing(messages, paths.table("raw_events"), paths.checkpoint("raw_events"), DRAIN)],
     )
+    return progress.drop("rows_dropped_by_watermark")
 
 
 def streaming_metrics_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Runs the three windowed aggregates and the landing together; returns one
     row per query with its batches, input rows and landed rows."""
     paths = _root(spark, "streaming_metrics_job", root)
-    queries = start_streams(stored_topic_stream(spark, base_dir), paths, available_now=True)
-    _drain(*queries)
-    progress = spark.createDataFrame(_progress_rows(queries), PROGRESS_SCHEMA)
+    messages = stored_topic_stream(spark, base_dir)
+    progress = _with_progress(spark, paths, lambda: start_streams(messages, paths, available_now=True))
     summary = progress.groupBy("query").agg(
         F.count(F.lit(1)).alias("batches"),
         F.sum("input_rows").alias("input_rows"),

@@ -9,7 +9,7 @@ sorted list in the state store.  Two streaming queries feed a small
   time it is seen.  Each trigger adds the new keys per kind to running
   counters, so distinct counts are exact and a trigger's work is its own
   new keys.
-* **Tally**: a count with first and last event time per (kind, value) for
+* **Tally**: a count with first and last arrival time per (kind, value) for
   every event (kind ``all``), per user, per played song and per category
   (action, device, location, hour label), in update mode: each trigger
   receives only the keys whose counts changed.  Counts only grow, so the
@@ -65,7 +65,7 @@ def _kind_value(kind: str) -> tuple[Column, Column]:
 
 
 def keyed(events: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """``(kind, value, event_ts)`` rows: each event exploded into its keys."""
+    """``(kind, value, kafka_timestamp)`` rows: each event exploded into its keys."""
     entries = F.array(
         *[
             F.struct(F.lit(k).alias("kind"), v.cast("string").alias("value"), inc.alias("inc"))
@@ -73,18 +73,22 @@ def keyed(events: DataFrame, kinds: Sequence[str]) -> DataFrame:
             for v, inc in [_kind_value(k)]
         ]
     )
-    exploded = events.select(F.explode(entries).alias("e"), "event_ts").filter(F.col("e.inc"))
+    exploded = events.select(F.explode(entries).alias("e"), "kafka_timestamp").filter(F.col("e.inc"))
     return exploded.select(
-        F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), "event_ts"
+        F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), "kafka_timestamp"
     )
 
 
 def tally(events: DataFrame, kinds: Sequence[str] = TALLY_KINDS) -> DataFrame:
-    """Event count and first/last time per (kind, value); works on streams."""
+    """Event count and first/last arrival per (kind, value); works on streams.
+
+    Arrival times span the time that the monitor has watched; event times may
+    hold clock errors of years.
+    """
     return keyed(events, kinds).groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
+        F.min("kafka_timestamp").alias("first_ts"),
+        F.max("kafka_timestamp").alias("last_ts"),
     )
 
 

@@ -3,17 +3,24 @@
 ``foreachBatch`` may run a micro-batch again after a failure.  Every sink
 here writes a batch's output under that batch's id with overwrite, so a
 replayed batch replaces its own earlier attempt and never lands twice.
+
+Small tables that every batch replaces as a whole keep their last few versions
+only, in as many folders, however long the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+VERSIONS = 4
+
+
 def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that stores each micro-batch's rows under its id."""
 
@@ -47,27 +54,48 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest batch in a versioned table, or None when empty."""
-    stored = read_if_present(spark, path)
-    if stored is None:
-        return None
-    newest = stored.agg(F.max("batch_id")).first()[0]
+def write_version(df: DataFrame, path: str, version: int, keep: int = VERSIONS) -> None:
+    """Writes ``df`` as one version of the table, in place of the one ``keep`` versions older."""
+    stamped = df.withColumn("batch_id", F.lit(version).cast("long"))
+    stamped.write.mode("overwrite").parquet(f"{path}/slot={version % keep}")
+
+
+def _newest(stored: DataFrame | None) -> DataFrame | None:
+    newest = stored.agg(F.max("batch_id")).first()[0] if stored is not None else None
     if newest is None:
         return None
-    return stored.filter(F.col("batch_id") == newest).drop("batch_id")
+    return stored.filter(F.col("batch_id") == newest).drop("batch_id", "slot")
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest version with rows in a versioned table, or None."""
+    return _newest(read_if_present(spark, path))
 
 
 def version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows of the newest version written by a batch earlier than ``batch_id``."""
     stored = read_if_present(spark, path)
-    if stored is None:
-        return None
-    earlier = stored.filter(F.col("batch_id") < batch_id)
-    newest = earlier.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    return earlier.filter(F.col("batch_id") == newest).drop("batch_id")
+    return None if stored is None else _newest(stored.filter(F.col("batch_id") < batch_id))
+
+
+class LiveTable:
+    """A small table that the queries of one process refresh after each of their micro-batches.
+
+    Every refresh is a new version, which appears as a whole; read it with
+    :func:`latest_version`.
+    """
+
+    def __init__(self, path: str):
+        self.path, self._lock, self._version = path, Lock(), None
+
+    def refresh(self, spark: SparkSession, make: Callable[[], DataFrame]) -> None:
+        with self._lock:  # the queries' batches run in threads of their own
+            if self._version is None:
+                stored = read_if_present(spark, self.path)
+                newest = stored.agg(F.max("batch_id")).first()[0] if stored is not None else None
+                self._version = -1 if newest is None else newest
+            self._version += 1
+            write_version(make().coalesce(1), self.path, self._version)
 
 
 def start_stream(

@@ -50,13 +50,13 @@ def stored_topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_message_stream(spark, f"{base_dir}/{{event_messages.parquet}}")
 
 
-def write_replay_slices(messages: DataFrame, out_dir: str, slices: int = 8) -> int:
-    """Writes a stored topic as ``slices`` files in arrival order for replay.
+def write_replay_slices(messages: DataFrame, out_dir: str, slices: int = 8, files: int = 4) -> int:
+    """Writes a stored topic in arrival order for replay, in ``slices`` steps of ``files`` files each.
 
-    Slices split the broker-time span evenly; each is written after the one
+    Slices split the broker-time span evenly.  Each is written in parallel, after the one
     before, so file modification times follow arrival order and a file
-    stream with one file per trigger replays them in order.  Returns the
-    number of slice files written.
+    stream with ``files`` files per trigger replays them in order.  Returns the
+    number of slices written.
     """
     bounds = messages.agg(
         F.unix_micros(F.min("timestamp")).alias("lo"), F.unix_micros(F.max("timestamp")).alias("hi")
@@ -64,22 +64,16 @@ def write_replay_slices(messages: DataFrame, out_dir: str, slices: int = 8) -> i
     if bounds is None or bounds.lo is None:
         return 0
     width = max((bounds.hi - bounds.lo) // slices + 1, 1)
-    numbered = messages.withColumn(
-        "_slice", ((F.unix_micros("timestamp") - F.lit(bounds.lo)) / F.lit(width)).cast("int")
-    ).persist()
-    written = 0
-    try:
-        for i in range(slices):
-            part = numbered.filter(F.col("_slice") == i).drop("_slice")
-            part.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/slice_{i:05d}")
-            written += 1
-    finally:
-        numbered.unpersist()
-    return written
+    for i in range(slices):
+        start = F.timestamp_micros(F.lit(bounds.lo + i * width))
+        end = F.timestamp_micros(F.lit(bounds.lo + (i + 1) * width))
+        part = messages.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        part.repartition(files).write.mode("overwrite").parquet(f"{out_dir}/slice_{i:05d}")
+    return slices
 
 
-def replay_stream(spark: SparkSession, slices_dir: str) -> DataFrame:
-    """Streams slices written by :func:`write_replay_slices`, one per micro-batch."""
+def replay_stream(spark: SparkSession, slices_dir: str, files: int = 4) -> DataFrame:
+    """Streams slices written by :func:`write_replay_slices`, about one per micro-batch."""
     return read_message_stream(
-        spark, f"{slices_dir}/slice_*", glob="*.parquet", max_files_per_trigger=1
+        spark, f"{slices_dir}/slice_*", glob="*.parquet", max_files_per_trigger=files
     )
