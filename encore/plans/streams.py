@@ -50,6 +50,7 @@ from encore.streaming.upsert import start_song_daily_upsert
 from encore.streaming.windowed import WINDOWED, start_windowed, windowed_aggregate
 
 DRAIN = {"availableNow": True}
+SESSION_FILES = 64  # topic files that a micro-batch of the session stream reads at most
 
 
 def _drain(*queries: StreamingQuery) -> None:
@@ -359,11 +360,19 @@ def streaming_metrics_job(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def streaming_sessions(
-    spark: SparkSession, base_dir: str, root: str | None = None, delay: str = "10 minutes"
+    spark: SparkSession,
+    base_dir: str,
+    root: str | None = None,
+    delay: str = "10 minutes",
+    source: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Assigns sessions on the stream, buffering per user until the watermark passes."""
+    """Assigns sessions on the stream, buffering per user until the watermark passes.
+
+    ``source`` makes the message stream (default: the stored topic of ``base_dir``,
+    a few files per micro-batch).
+    """
     paths = _root(spark, "streaming_sessions", root)
-    events = message_events(stored_topic_stream(spark, base_dir))
+    events = message_events(source() if source else stored_topic_stream(spark, base_dir, SESSION_FILES))
     q = (
         sessionize(events, delay=delay).writeStream.queryName("streaming_sessions")
         .format("parquet")

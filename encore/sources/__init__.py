@@ -5,7 +5,7 @@ from encore.sources.messages import (
     decode_event_messages,
     message_events,
     quarantine,
-    split_quarantine,
+    flag_quarantined,
 )
 from encore.sources.records import conform_event_records
 from encore.sources.tables import (
@@ -27,5 +27,5 @@ __all__ = [
     "read_play_events",
     "read_song_catalog",
     "read_table",
-    "split_quarantine",
+    "flag_quarantined",
 ]

@@ -152,18 +152,22 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean decoded messages, quarantined messages) from one decode."""
+def flag_quarantined(raw: DataFrame) -> DataFrame:
+    """Every message decoded, with ``quarantined``; write it partitioned by that flag to split it in one pass.
+
+    Quarantined messages keep their ``payload`` and the ``reason``.
+    """
     decoded = decode_with_reason(raw)
-    clean = decoded.filter(F.col("corrupt_reason").isNull()).select(*DECODED_COLUMNS)
-    bad = decoded.filter(F.col("corrupt_reason").isNotNull()).select(
-        "partition",
-        "offset",
-        "kafka_timestamp",
-        "payload",
+    quarantined = F.col("corrupt_reason").isNotNull()
+    return decoded.select(
+        *DECODED_COLUMNS,
+        F.when(quarantined, F.col("payload")).alias("payload"),
         F.col("corrupt_reason").alias("reason"),
+        quarantined.alias("quarantined"),
     )
-    return clean, bad
+
+
+QUARANTINE_COLUMNS = ("partition", "offset", "kafka_timestamp", "payload", "reason")
 
 
 # Reference SQL (DuckDB dialect, table ``event_messages``).  DECODED_MESSAGES_CTE

@@ -8,8 +8,13 @@ state (current session start and number), and emitted once, in append mode.
 An event-time timeout flushes a listener's buffer when the watermark moves
 past it without new events.
 
+The watermark follows the earlier of event time and arrival, so an event dated
+years ahead by a broken clock makes no later event late.  It waits itself until its
+time comes.
+
 State per listener is two numbers plus the events inside the lateness
-allowance, so it is bounded by event rate times ``delay``.  The fold jumps
+allowance, so it is bounded by event rate times ``delay``, if each micro-batch
+is: limit what a trigger reads (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``).  The fold jumps
 from one session start to the next with a binary search over the sorted
 times, so its cost is the number of sessions, not of events.
 """
@@ -112,8 +117,9 @@ def streaming_sessions(events: DataFrame, max_length="2 hours", delay: str = "10
     length = interval_micros(max_length)
     keyed = (
         events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", delay)
-        .select("user_id", "event_ts", epoch_micros("event_ts").alias("_t"), *_CARRIED)
+        .withColumn("_seen", F.least("event_ts", "kafka_timestamp"))
+        .withWatermark("_seen", delay)
+        .select("user_id", "_seen", epoch_micros("event_ts").alias("_t"), *_CARRIED)
     )
     folded = keyed.groupBy("user_id").applyInPandasWithState(
         _session_fold(length),

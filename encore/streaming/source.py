@@ -41,13 +41,14 @@ def read_message_stream(
     return reader.load(path)
 
 
-def stored_topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_topic_stream(spark: SparkSession, base_dir: str, files: int | None = None) -> DataFrame:
     """The stored ``event_messages`` table of ``base_dir`` as a stream.
 
     The table may be one file or a folder of part files.  The braces make the
     path a pattern, which matches either; a plain path must be a folder.
+    ``files`` limits what a micro-batch reads.
     """
-    return read_message_stream(spark, f"{base_dir}/{{event_messages.parquet}}")
+    return read_message_stream(spark, f"{base_dir}/{{event_messages.parquet}}", max_files_per_trigger=files)
 
 
 def write_replay_slices(messages: DataFrame, out_dir: str, slices: int = 8, files: int = 4) -> int:

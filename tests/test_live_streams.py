@@ -3,11 +3,11 @@
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
 from encore.operators import live as live_ops
+from encore.operators import sessions
 from encore.plans import streams
 from encore.sources.messages import decode_event_messages, message_events
 from encore.streaming import lateness, live
@@ -140,3 +140,16 @@ def test_stream_reports(spark, scratch):
     assert len(job) == 4 and set(job.values()) == {messages.count()}
     snapshot = streams.dashboard_snapshot(spark, base, root=f"{scratch}/dashboard").first()
     assert snapshot.total_events == live_ops.overview(message_events(messages)).first().total_events
+
+
+def test_stream_sessions_survive_a_broken_clock(spark, scratch):
+    start, folder = 1709600000, f"{scratch}/topic"
+    for step in range(6):
+        times = [start + 1500 * step + 37 * k for k in range(20)]
+        broken = [(1956528000, "play", times[0])] if step == 1 else []  # dated 2032
+        add_messages(spark, folder, step, [(t, "play", t) for t in times] + broken)
+    found = streams.streaming_sessions(spark, "", root=scratch, source=lambda: topic(spark, folder))
+    everything = message_events(spark.read.parquet(f"{folder}/step_*"))
+    last = start + 1500 * 5 + 37 * 19 - 600
+    due = rows_of_spark(sessions.assign_sessions(everything).where(F.unix_seconds("event_ts") <= last))
+    assert len(due) > 90 and rows_of_spark(found) == due
