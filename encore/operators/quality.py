@@ -332,14 +332,23 @@ def model_tests_validation(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def failing_records(raw: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
-    """Offending raw rows of each failing model test, labelled with the test name."""
-    checks = list(checks or raw_model_tests())
+    """Offending raw rows of each failing model test, labelled with the test name.
+
+    One pass tags every row with the row-level tests that it fails; only tests of
+    uniqueness need passes of their own.
+    """
+    checks = [check for check in checks or raw_model_tests() if check.column in raw.columns]
     columns = [c for c in RAW_FIELDS if c in raw.columns]
+    failed = [
+        F.when(F.col(c.column).isNull() if c.kind == "not_null" else _offending(c), c.test_name)
+        for c in checks
+        if c.kind != "unique"
+    ]
     parts = [
-        offending_rows(raw, check).select(F.lit(check.test_name).alias("test"), *columns)
-        for check in checks
-        if check.column in raw.columns
+        offending_rows(raw, c).select(F.lit(c.test_name).alias("test"), *columns) for c in checks if c.kind == "unique"
     ]
+    if failed:
+        parts.insert(0, raw.select(F.explode(F.array_compact(F.array(*failed))).alias("test"), *columns))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,14 +58,9 @@ def model_tests_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failing_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores each raw-table test's offending rows as its own table and
-    returns them all, labelled by test."""
+    """Stores each raw-table test's offending rows as a table of its own,
+    ``<out_dir>/test=<name>``, in one write, and returns them all, labelled by test."""
     out_dir = out_dir or run_dir(spark, "failing_records")
-    raw = read_play_events(spark, base_dir)
-    stored = []
-    for check in ops.raw_model_tests():
-        rows = ops.failing_records(raw, [check])
-        path = f"{out_dir}/{check.test_name}"
-        rows.write.mode("overwrite").parquet(path)
-        stored.append(spark.read.parquet(path))
-    return reduce(DataFrame.unionByName, stored)
+    rows = ops.failing_records(read_play_events(spark, base_dir))
+    rows.write.mode("overwrite").partitionBy("test").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir).select(*rows.columns)

@@ -69,7 +69,7 @@ def test_event_suite_results_are_appended_per_run(spark, scratch):
 def test_failing_records_stored_per_test(spark, scratch):
     base = data_dir("odd")
     rows = quality.failing_records(spark, base, out_dir=scratch)
-    stored = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/*"))
+    stored = sorted(os.path.basename(p).removeprefix("test=") for p in glob.glob(f"{scratch}/test=*"))
     assert "unique_event_id" in stored and "in_set_action" in stored and "not_null_event_ts" in stored
     raw = read_play_events(spark, base)
     assert rows.filter(F.col("test") == "not_null_user_id").count() == raw.filter(F.col("user_id").isNull()).count()
