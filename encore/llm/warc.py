@@ -10,6 +10,11 @@ archives are read by many tasks.  A payload may hold the magic itself.  Every
 candidate therefore tells, from its own header, where the next record must
 start.  Only candidates on the chain that begins at the file's first byte are
 records; pointer jumping finds them in a logarithmic number of joins.
+
+Almost all candidates point to the very next one.  Such stretches are one link
+of the chain, so that the jumps run over a short table.  Payloads stay in their files: a second
+read takes every record from the place where it stands, and only payloads that
+hold the magic are put together from their pieces.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from encore.llm.tables import read_table, stored
+from encore.llm.tables import hinted, read_table, stored
 from encore.session import run_dir
 
 MAGIC = "WARC/1.1\r\n"
@@ -50,6 +55,7 @@ def page_records(
         .where("n > 1")
         .drop("n")
     )
+    firsts = hinted(stored(firsts, "warc-copies"))
     revisit = F.col("page_id") != F.col("first_id")
     return rows.join(firsts, "digest", "left").select(
         "page_id",
@@ -87,12 +93,15 @@ def _header(name: str) -> Column:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Every stretch between two magics, with its file, split, and row number in reading order."""
+    """Every stretch between two magics, with its file, split, and row number in reading order.
+
+    The rows of two reads have the same numbers, since both plan the same files alike.
+    """
     pieces = (
         spark.read.option("lineSep", MAGIC)
         .text(path)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").cast("binary").alias("data"),
@@ -101,8 +110,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     )
     length = F.expr("try_cast(length_text as bigint)")
     pieces = pieces.withColumn("length_text", _header("Content-Length"))
-    pieces = pieces.withColumn("length", F.when(length >= 0, length)).drop("length_text")
-    return stored(pieces, "warc-pieces")
+    return pieces.withColumn("length", F.when(length >= 0, length)).drop("length_text")
 
 
 def _earlier(value: Column, *within: str, order: str) -> Column:
@@ -113,17 +121,22 @@ def _earlier(value: Column, *within: str, order: str) -> Column:
 
 
 def _places(pieces: DataFrame) -> DataFrame:
-    """Where each candidate record starts, and where it says the next one starts.
+    """Where each candidate record starts, where it says the next one starts, and whether it is whole.
 
     Offsets are sums of sizes: first over the splits of a file, then inside a
     split, so that no task sorts more than one split.
     """
-    sizes = pieces.select(
-        "file",
-        "split",
-        "row",
-        (F.octet_length("data") + len(MAGIC)).alias("size"),
-        (len(MAGIC) + F.octet_length("header") + 4 + F.col("length") + 4).alias("claim"),
+    held = F.octet_length("data") - F.octet_length("header") - 4
+    sizes = stored(
+        pieces.select(
+            "file",
+            "split",
+            "row",
+            (F.octet_length("data") + len(MAGIC)).alias("size"),
+            (len(MAGIC) + F.octet_length("header") + 4 + F.col("length") + 4).alias("claim"),
+            F.coalesce(held >= F.col("length"), F.lit(False)).alias("whole"),
+        ),
+        "warc-sizes",
     )
     splits = sizes.groupBy("file", "split").agg(F.sum("size").alias("size"))
     splits = splits.select(
@@ -133,22 +146,43 @@ def _places(pieces: DataFrame) -> DataFrame:
     )
     inside = F.coalesce(_earlier(F.sum("size"), "file", "split", order="row"), F.lit(0))
     # Data follow their magic; what stands before a file's first magic is no candidate.
-    return (
+    places = (
         sizes.withColumn("inside", inside)
-        .join(splits, ["file", "split"])
+        .join(hinted(stored(splits, "warc-splits")), ["file", "split"])
         .withColumn("start", F.col("before") + F.col("inside") - len(MAGIC))
         .where("start >= 0")
-        .select("file", "split", "row", "start", (F.col("start") + F.col("claim")).alias("next"))
+        .select("file", "split", "row", "start", (F.col("start") + F.col("claim")).alias("next"), "whole")
+    )
+    return stored(places, "warc-places")
+
+
+def _with_records(places: DataFrame) -> DataFrame:
+    """Adds ``record``: the start of candidates on the chain from the file's first byte, else null."""
+    order = Window.partitionBy("file", "split").orderBy("row")
+    linked = F.coalesce(F.col("next") == F.lead("start").over(order), F.lit(False))
+    places = places.withColumn("linked", linked)
+    # All that is pointed to from elsewhere than its neighbour starts a stretch of its own.
+    targets = places.where("not linked and next is not null").select("file", F.col("next").alias("start"))
+    targets = targets.distinct().withColumn("target", F.lit(True))
+    places = places.join(hinted(stored(targets, "warc-targets")), ["file", "start"], "left")
+    first = F.col("target").isNotNull() | ~F.coalesce(F.lag("linked").over(order), F.lit(False))
+    places = places.withColumn("head", F.last(F.when(first, F.col("start")), ignorenulls=True).over(order))
+    places = stored(places.select("file", "split", "row", "start", "next", "whole", "head"), "warc-stretches")
+    stretches = places.groupBy("file", "head").agg(F.max_by("next", "start").alias("next"))
+    known = _reachable(stored(stretches.withColumnRenamed("head", "start"), "warc-chain"))
+    known = hinted(known.select("file", F.col("start").alias("head"), F.lit(True).alias("known")))
+    return places.join(known, ["file", "head"], "left").select(
+        "file", "split", "row", "start", F.when(F.col("known"), F.col("start")).alias("record"), "whole"
     )
 
 
 def _reachable(places: DataFrame) -> DataFrame:
-    """The (file, start) of candidates on the chain that begins at each file's first byte.
+    """The (file, start) of links on the chain that begins at each file's first byte.
 
-    After k rounds the first 2**k records of every file are known and jumps
-    are 2**k records long, so n records take about log2(n) rounds.
+    After k rounds the first 2**k links of every file are known and jumps
+    are 2**k links long, so n links take about log2(n) rounds.
     """
-    known = places.where("start = 0").select("file", "start")
+    known = stored(places.where("start = 0").select("file", "start"), "warc-known")
     targets = places.select("file", F.col("start").alias("next"))
     jumps = stored(places.select("file", "start", "next").join(targets, ["file", "next"]), "warc-jumps")
     while not jumps.isEmpty():
@@ -162,6 +196,19 @@ def _reachable(places: DataFrame) -> DataFrame:
     return known
 
 
+def _owners(places: DataFrame) -> DataFrame:
+    """Each row with the last record that starts at or before it, where there is one."""
+    last = places.groupBy("file", "split").agg(F.max("record").alias("last"))
+    carried = last.select("file", "split", _earlier(F.max("last"), "file", order="split").alias("carried"))
+    within = Window.partitionBy("file", "split").orderBy("row")
+    return (
+        places.withColumn("own", F.max("record").over(within))
+        .join(carried, ["file", "split"])
+        .withColumn("owner", F.coalesce("own", "carried"))
+        .where("owner is not null")
+    )
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all uncompressed WARC files under ``path``.
 
@@ -171,39 +218,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     it in the file can't be told from payload.  An empty file has no records.
     """
     pieces = _pieces(spark, path)
-    places = stored(_places(pieces), "warc-places")
-    records = _reachable(places).withColumn("record", F.col("start"))
-    placed = places.join(records, ["file", "start"], "left").select(
-        "file", "split", "row", "start", "record"
-    )
-    # A piece belongs to the last record that starts at or before it.
-    last = placed.groupBy("file", "split").agg(F.max("record").alias("last"))
-    carried = last.select("file", "split", _earlier(F.max("last"), "file", order="split").alias("carried"))
-    within = Window.partitionBy("file", "split").orderBy("row")
-    owned = (
-        placed.withColumn("own", F.max("record").over(within))
-        .join(carried, ["file", "split"])
-        .select("row", "start", F.coalesce("own", "carried").alias("record"))
-        .where("record is not null")
-    )
-    parts = pieces.join(owned, "row")
-    heads = parts.where("start = record")
-    held = F.octet_length("data") - F.octet_length("header") - 4
-    whole = heads.where(held >= F.col("length"))
-    long = heads.where(held < F.col("length")).select("file", "record")
+    places = stored(_with_records(_places(pieces)), "warc-records")
+    odd = places.where("record is null or not whole")
+    whole = pieces.join(hinted(stored(odd.select("row"), "warc-odd")), "row", "left_anti")
+    whole = whole.where(F.col("length").isNotNull())
+    # Payloads in pieces: their files are looked at again, the others are not.
+    files = hinted(stored(odd.select("file").distinct(), "warc-odd-files"))
+    owned = _owners(places.join(files, "file", "left_semi"))
+    cut = owned.where("record is not null and not whole").select("file", F.col("record").alias("owner"))
+    parts = owned.join(cut, ["file", "owner"], "left_semi").select("row", "start", "owner")
+    parts = pieces.join(hinted(stored(parts, "warc-parts")), "row")
     joined = F.array_join(
         F.transform(F.array_sort(F.collect_list(F.struct("start", "data"))), lambda p: p["data"].cast("string")),
         MAGIC,
     )
-    rebuilt = (
-        parts.join(long, ["file", "record"], "left_semi")
-        .groupBy("file", "record")
-        .agg(
-            joined.cast("binary").alias("data"),
-            F.max(F.when(F.col("start") == F.col("record"), F.col("header"))).alias("header"),
-            F.max(F.when(F.col("start") == F.col("record"), F.col("length"))).alias("length"),
-        )
+    head = F.col("start") == F.col("owner")
+    rebuilt = parts.groupBy("file", "owner").agg(
+        joined.cast("binary").alias("data"),
+        F.max(F.when(head, F.col("header"))).alias("header"),
+        F.max(F.when(head, F.col("length"))).alias("length"),
     )
+    # A damaged record has no length, or its file ends too early.
+    rebuilt = rebuilt.where(F.octet_length("data") - F.octet_length("header") - 4 >= F.col("length"))
     columns = ["header", "length", "data"]
     return whole.select(columns).union(rebuilt.select(columns)).select(
         _header("WARC-Record-ID").alias("record_id"),
