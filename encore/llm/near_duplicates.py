@@ -41,9 +41,10 @@ _NEAREST = 4
 # A pair is dropped unread if an estimate this far below the threshold would be
 # a deviation of more than five standard errors.
 _SLACK = 5 * np.sqrt(PERCENT / 100 * (1 - PERCENT / 100) / REGISTERS)
-# The same for the lowest bits of 128 registers, which differ in half of the
-# registers that differ.
-_BITS_APART = int(64 * (1 - PERCENT / 100) + 5 * np.sqrt(128 * 0.1 * 0.9))
+# A set's parity map tells for each of 1024 cells whether an odd number of its hashes lie
+# there.  Shared hashes cancel out, so two maps never differ in more cells than the
+# sets have hashes that are not shared: a bound that drops pairs for certain.
+_CELL_BITS = 10
 
 
 def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
@@ -72,6 +73,12 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return np.clip(levels, 0, _HIGHEST).astype("<u2") if len(found) else np.zeros(REGISTERS, "<u2")
 
 
+def parity_map(found: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the hashes, as 64-bit numbers."""
+    cells = np.bincount((found >> np.uint64(64 - _CELL_BITS)).astype(np.int64), minlength=1 << _CELL_BITS)
+    return np.packbits((cells & 1).astype(bool)).view("<i8")
+
+
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Maximum-likelihood similarity of pairs of sets from their registers and sizes."""
     above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
@@ -147,8 +154,7 @@ def group_near_duplicates(
         found = shingles(value, shingle)
         mark = [int(mix(found ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
         registers = sketch(found)
-        bits = np.packbits((registers[:128] & 1).astype(bool)).view("<i8").tolist()
-        return len(found), *mark, bits, registers.tobytes() if len(found) else None
+        return len(found), *mark, parity_map(found).tolist(), registers.tobytes() if len(found) else None
 
     fields = "size long, mark_1 long, mark_2 long, bits array<long>, registers binary"
     rows = stored(map_texts(texts, ["id"], "text", describe, fields), "near-sketches")
@@ -191,13 +197,14 @@ def group_near_duplicates(
     )
     parts = stored(parts.withColumn("apart", F.col("part") != F.col("main")), "near-parts")
     left = parts.where("apart").select(*[F.col(c).alias(f"{c}_a") for c in ("key", "id", "size", "bits", "part")])
-    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits")[k])) for k in (0, 1))
+    words = range((1 << _CELL_BITS) // 64)
+    differing = sum(F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits")[k])) for k in words)
     rest = left.withColumnRenamed("id_a", "a").join(
         parts,
         (F.col("key_a") == F.col("key"))
         & (F.col("part_a") != F.col("part"))
         & (100 * F.least("size_a", "size") >= PERCENT * F.greatest("size_a", "size"))
-        & (differing <= _BITS_APART)
+        & ((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("size_a") + F.col("size")))
         & (~F.col("apart") | (F.col("a") < F.col("id"))),
     )
     rest = rest.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()

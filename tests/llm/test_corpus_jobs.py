@@ -1,8 +1,10 @@
 """Mixing, near duplicates, archives, classifiers and the pipeline."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from corpus import frame, odd_rows, rows, sentences
 from pyspark.sql import functions as F
@@ -52,6 +54,36 @@ def test_near_duplicates_equal_brute_force(spark, size):
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), top(r.doc_id))
 
 
+def test_parity_maps_never_differ_in_more_cells_than_the_sets():
+    pick = np.random.default_rng(3)
+    for size in (1, 50, 3000):
+        shared, a, b = (pick.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) for n in (size, size // 5, size // 7 + 1))
+        maps = [near_duplicates.parity_map(np.concatenate([shared, rest])) for rest in (a, b)]
+        assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(a) + len(b)
+
+
+def test_near_duplicates_of_a_table_equal_brute_force(spark):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    words = {r.doc_id: (r.text or "").encode().lower().split() for r in documents.select("doc_id", "text").collect()}
+    sets = {k: set(zip(w, w[1:])) if len(w) > 1 else set(w) for k, w in words.items()}
+    places, group = {}, {k: k for k in sets}
+    for k, found in sets.items():
+        for shingle in found:
+            places.setdefault(shingle, []).append(k)
+
+    def top(k):
+        return k if group[k] == k else top(group[k])
+
+    for k, found in sets.items():
+        shared = Counter(other for shingle in found for other in places[shingle] if other < k)
+        for other, n in shared.items():
+            if 100 * n >= 80 * (len(found) + len(sets[other]) - n):
+                a, b = sorted((top(k), top(other)))
+                group[b] = a
+    rows = near_duplicates.group_near_duplicates(documents, shingle=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), top(k)) for k in sets}
+
+
 def test_texts_with_scattered_changes_stay(spark):
     text = sentences(6, 1, 200, 5000)[0]
     changed = " ".join("new" + w if k % 20 == 9 else w for k, w in enumerate(text.split()))
