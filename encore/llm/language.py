@@ -27,7 +27,6 @@ LANDMARKS = 300
 MOST_BYTES = 100_000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SHARP = 12.0
 
 
@@ -92,7 +91,7 @@ def identify_languages(
         share = np.exp(_SHARP * (found - found.max(1, keepdims=True)))
         best, top = found.argmax(1), 1.0 / share.sum(1)
         return [
-            (languages[k], float(p)) if _LETTER.search(t) else (UNKNOWN, 0.0)
+            (languages[k], float(p)) if any(map(str.isalpha, t)) else (UNKNOWN, 0.0)
             for t, k, p in zip(whole, best, top)
         ]
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+_PARTS = 64
+
 
 def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """Up to ``per_label`` rows of each label, chosen by a hash of the key.
@@ -16,8 +18,11 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Da
     """
     rows = rows.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label is not null")
     counts = rows.groupBy("label").count()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    chosen = rows.withColumn("place", place).where(F.col("place") <= per_label)
+    # The first of each label are among the first of its parts, so no task ranks a whole label.
+    chosen = rows.withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(_PARTS)))
+    for group in (["label", "part"], ["label"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_label).drop("place")
     weight = F.col("count") / F.least("count", F.lit(per_label))
     return chosen.join(counts, "label").select("key", "label", weight.alias("weight"))
 
@@ -25,9 +30,16 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Da
 def sampled_texts(
     documents: DataFrame, sample: DataFrame, doc_id: str, text: str, most_bytes: int
 ) -> DataFrame:
-    """The sample with its texts.  Rows whose text is null or longer than ``most_bytes`` drop out."""
-    texts = documents.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
-    texts = texts.where(F.octet_length("text") <= most_bytes)
+    """The sample with its texts.  Null texts drop out.
+
+    Of a text longer than ``most_bytes``, a stretch of a quarter as many characters is
+    taken, from a place that depends on its key.
+    """
+    texts = documents.select(F.col(doc_id).alias("key"), F.col(text).alias("text")).where("text is not null")
+    size = most_bytes // 4  # characters have at most four bytes
+    start = 1 + F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), F.length("text") - size))
+    part = F.substring("text", start.cast("int"), F.lit(size))
+    texts = texts.withColumn("text", F.when(F.octet_length("text") <= most_bytes, F.col("text")).otherwise(part))
     return texts.join(F.broadcast(sample), "key")  # at most per_label rows of each label
 
 

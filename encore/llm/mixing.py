@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from encore.llm.tables import hinted, read_table, stored
 
 WORD = "[^\\x20\\x09-\\x0D]+"
+_SPACED_WORD = "[\\x20\\x09-\\x0D]*" + WORD
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_REPEATS = 2
@@ -211,23 +212,27 @@ def mix_documents(
     All columns stay, and ``mix_slot`` (where the text starts in the schedule),
     ``mix_pass`` (0 for the first time) and ``mix_words`` are added.  A text that
     the mix takes in part is cut behind its last word taken.  Texts that the mix
-    doesn't take go.  Rows with equal id and size share what they take evenly.
+    doesn't take go.  Columns of the table that have these names are replaced.  Rows with equal id and size share what they take evenly.
     """
     texts, pieces = mix_sources(documents, doc_id, text, source, **settings)
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("mix_slot"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
     taken = texts.join(taken, "row").groupBy(F.col("doc_id").alias("id in mix"), F.col("size").alias("size in mix"))
-    taken = taken.agg(F.round(F.avg("taken")).cast("long").alias("taken"), F.min("mix_slot").alias("mix_slot"))
+    taken = taken.agg(F.round(F.avg("taken")).cast("long").alias("words in mix"), F.min("slot").alias("slot in mix"))
     sized = documents.withColumn("size of text", count_words(F.col(text)))
     rows = sized.join(
-        taken.where("taken > 0"),
+        taken.where(F.col("words in mix") > 0),
         sized[doc_id].eqNullSafe(F.col("id in mix")) & (F.col("size of text") == F.col("size in mix")),
     )
-    size = F.col("size in mix")
-    rows = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / size).cast("int") - 1)))
-    words = F.least(size, F.col("taken") - F.col("mix_pass") * size)
-    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, words.cast("int")), " ")
+    size, pass_ = F.col("size in mix"), F.col("pass in mix")
+    passes = F.ceil(F.col("words in mix") / size).cast("int")
+    rows = rows.withColumn("pass in mix", F.explode(F.sequence(F.lit(0), passes - 1)))
+    words = F.least(size, F.col("words in mix") - pass_ * size)
+    # Words with the white space before them, so that what is taken keeps its lines.
+    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(_SPACED_WORD), F.lit(0)), 1, words.cast("int")), "")
     rows = rows.withColumn(text, F.when(words < size, part).otherwise(F.col(text)))
-    return rows.select(*documents.columns, "mix_slot", "mix_pass", words.alias("mix_words"))
+    added = {"mix_slot": F.col("slot in mix"), "mix_pass": pass_, "mix_words": words}
+    kept = [c for c in documents.columns if c not in added]
+    return rows.select(*[rows[f"`{c}`"] for c in kept], *[value.alias(name) for name, value in added.items()])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, ranges >> 6, 1)
             np.add.at(change, (ranges >> 6) + (ranges & 63) + WINDOW - 1, -1)
             keep = np.cumsum(change)[:-1] == 0
-            kept = b" ".join(compress(words, keep.tolist())).decode()
+            kept = b" ".join(compress(words, keep.tolist())).decode(errors="replace")
             removed = len(words) - int(keep.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(k, 1), pa.array([len(words)]), pa.array([removed]), pa.array([kept])],
@@ -100,8 +100,8 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     space, compared as they are by 64-bit hashes.
 
     Null and empty texts have no words; shorter texts have no runs.  Repeated
-    rows are copies of each other.  Ids may be null or repeat.  Other columns
-    are not read.
+    rows are copies of each other.  Ids are integers and may be null or repeat.  Bytes that
+    are not valid UTF-8 stay as U+FFFD.  Other columns are not read.
     """
     key = ["id", "mark"]
     texts = documents.select(

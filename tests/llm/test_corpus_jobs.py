@@ -9,7 +9,7 @@ import pytest
 from corpus import frame, odd_rows, rows, sentences
 from pyspark.sql import functions as F
 
-from encore.llm import language, mixing, near_duplicates, quality, toxicity, warc
+from encore.llm import language, learning, mixing, near_duplicates, quality, toxicity, warc
 
 
 def test_mix_reaches_targets(spark):
@@ -31,6 +31,23 @@ def test_mix_reaches_targets(spark):
     assert words[0] == words[1] and abs(words[0] - 1.5 * total) <= 5
 
 
+def test_mixed_texts_keep_their_lines_and_columns(spark):
+    texts = ["\n".join(sentences(k, 30, 7)) for k in range(20)]
+    table = frame(spark, rows(texts)).withColumn("taken", F.lit(1)).withColumn("mix_slot", F.lit("own"))
+    whole = dict(enumerate(texts, 1))
+    found = mixing.mix_documents(table, block=50, share=0.7).collect()
+    assert found and all(whole[r.doc_id].startswith(r.text) for r in found) and any(r.text != whole[r.doc_id] for r in found)
+    assert all(r.taken == 1 and isinstance(r.mix_slot, int) for r in found)
+    assert mixing.mix_documents(table.limit(0)).count() == 0
+
+
+def test_samples_take_stretches_of_long_texts(spark):
+    table = spark.createDataFrame([(k, "ab" * 500 if k % 2 else "short", k % 2) for k in range(40)], "k long, text string, label int")
+    sample = learning.labelled_sample(table, "k", "label", 5)
+    found = learning.sampled_texts(table, sample, "k", "text", 400).collect()
+    assert sorted((r.label, len(r.text), r.weight) for r in found) == [(0, 5, 4.0)] * 5 + [(1, 100, 4.0)] * 5
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_equal_brute_force(spark, size):
     base = sentences(5, 12, 80)
@@ -59,7 +76,7 @@ def test_parity_maps_never_differ_in_more_cells_than_the_sets():
     for size in (1, 50, 3000):
         shared, a, b = (pick.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) for n in (size, size // 5, size // 7 + 1))
         maps = [near_duplicates.parity_map(np.concatenate([shared, rest])) for rest in (a, b)]
-        assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(a) + len(b)
+        assert np.bitwise_count((maps[0] ^ maps[1]).view(np.uint64)).sum() <= len(a) + len(b)
 
 
 def test_near_duplicates_of_a_table_equal_brute_force(spark):
@@ -160,7 +177,7 @@ def test_quality_counts():
 def test_languages(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     odd = documents.limit(1).select(
-        F.lit(-1).cast("long").alias("doc_id"), F.lit("12 !").alias("text"), "lang", "source", "n_chars"
+        F.lit(-1).cast("long").alias("doc_id"), F.lit("12 ! ½ ²").alias("text"), "lang", "source", "n_chars"
     )
     found = language.identify_languages(documents.union(odd), documents.where("doc_id % 2 = 0"))
     test = found.join(documents, "doc_id").where("doc_id % 2 = 1 and text is not null and lang is not null")
