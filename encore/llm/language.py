@@ -11,7 +11,6 @@ by one matrix product.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
