@@ -4,24 +4,29 @@ A line is the set of its words, and two lines match at a Jaccard similarity of
 at least 0.8.  The join is exact.  Words are ordered by rarity over the whole
 corpus, and matching lines must share one of their first, rarest words (the
 prefix).  Lines of too different length, or whose shared word stands too late to
-leave enough in common, are passed over.  So are lines whose 128-bit word maps
+leave enough in common, are passed over.  So are lines whose 64-bit parity maps
 differ in more bits than similar lines can have differing words.  The rest is
 verified word by word.
 
 Equal lines are one set from the start.  Each set is first compared with the
 earliest set under each of its prefix words.  Only sets without a match go on to
 be compared with all earlier ones, so that a much-copied line never meets all
-its copies.  All steps are DataFrame functions.
+its copies.  The prefix words are joined in parts, one after the other, and
+each part's shuffle files are deleted at its end, so that the disks never hold
+all of them.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import hinted, read_table, stored
+from encore.llm.tables import hinted, read_table, shuffles_freed, stored
 
 _PLACES = 1 << 14
+_PARTS = 2
 _SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -35,23 +40,26 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     ).withColumn("words", _words(F.col("words")))
 
 
-def _word_map(words: str, half: int) -> Column:
-    """64 bits, set by the hashes of half of all words."""
-    of_half = F.filter(words, lambda h: F.shiftright(h, 6).bitwiseAND(1) == half)
+def _parity_map(words: str) -> Column:
+    """64 bits: whether an odd number of the words' hashes fall on each.
+
+    Shared words cancel out, so two maps never differ in more bits than the
+    lines have words that are not shared.
+    """
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
-    return F.aggregate(of_half, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(bit(h)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(documents: DataFrame, text: str) -> Column:
     """An array that gives each of 2**14 hashed word places the magnitude of its count.
 
     Any order of words makes the join exact; this one is short enough to stand
     in the plan, and it puts all frequent words last.
     """
     place = F.pmod(F.xxhash64("word"), F.lit(_PLACES)).cast("int")
-    words = lines.select(F.explode("words").alias("word"))
+    words = documents.select(F.explode(F.split(text, _SPACES)).alias("word"))
     counts = dict(words.groupBy(place.alias("place")).count().collect())
-    sizes = ",".join(str((counts.get(k, 0) ** 4).bit_length()) for k in range(_PLACES))
+    sizes = ",".join(str(min((counts.get(k, 0) ** 3).bit_length(), 127)) for k in range(_PLACES))
     return F.split(F.lit(sizes), ",").cast("array<int>")
 
 
@@ -66,8 +74,13 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
     ones are told apart by a hash.
     A null id is smaller than all others.  Other columns are not read.
     """
+    with shuffles_freed(documents.sparkSession):
+        return _find(documents, doc_id, text)
+
+
+def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = _lines(documents, doc_id, text)
-    rarity = _rarity(lines)
+    rarity = _rarity(documents, text)
     hashed = F.transform("words", lambda w: F.xxhash64(w))
     rank = lambda h: F.element_at(rarity, (F.pmod(h, F.lit(_PLACES)) + 1).cast("int")).cast("long")
     ordered = F.sort_array(
@@ -81,36 +94,39 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
             "at",
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
-            _word_map("ordered", 0).alias("bits"),
-            _word_map("ordered", 1).alias("more"),
+            _parity_map("ordered").alias("bits"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
     rows = stored(sets, "line-sets")
-    first = rows.groupBy("key", "size").agg(
-        F.min("at").alias("at"),
-        *[F.first(c).alias(c) for c in ("prefix", "bits", "more")],
-        F.count("*").alias("n"),
-    )
+    same = ["key", "size", "bits"]
+    first = rows.groupBy(*same).agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.count("*").alias("n"))
     # Numbers that rise with the place: short, so that the joins below move little.
     first = stored(first.orderBy("at", "key").withColumn("number", F.monotonically_increasing_id()), "line-firsts")
-    copied = first.where("n > 1").select("key", "size", F.col("at").alias("first"))
-    copies = rows.select("at", "key", "size").join(copied, ["key", "size"]).where("at > first").select("at")
-
-    heads = _entries(first).groupBy("word").agg(
-        F.min(F.struct("number", "size", "bits", "more", "place")).alias("head"), F.count("*").alias("n")
-    )
-    heads = heads.where("n > 1").select("word", "head.*")
-    matches = _verified(_candidates(heads, _entries(first)), first, documents, doc_id, text)
-    left = first.join(matches, "number", "left_anti")
-    matches = matches.union(_verified(_candidates(_entries(first), _entries(left)), first, documents, doc_id, text))
+    copied = first.where("n > 1").select(*same, F.col("at").alias("first"))
+    copies = rows.select("at", *same).join(copied, same).where("at > first").select("at")
+
+    pairs = [_candidates(_heads(_entries(first, part)), _entries(first, part)) for part in range(_PARTS)]
+    matches = _verified(pairs, first, documents, doc_id, text)
+    left = first.join(hinted(matches, 1_000_000), "number", "left_anti")
+    pairs = [_candidates(_entries(first, part), _entries(left, part)) for part in range(_PARTS)]
+    matches = matches.union(_verified(pairs, first, documents, doc_id, text))
     similar = first.join(matches, "number", "left_semi").select("at", F.lit(False))
     return copies.select("at", F.lit(True).alias("exact")).union(similar).select("at.doc_id", "at.line", "exact")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """A row for each prefix word of each line."""
-    return lines.select("number", "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
+def _entries(lines: DataFrame, part: int) -> DataFrame:
+    """A row for each prefix word of each line, of one part of all words."""
+    entries = lines.select("number", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    return entries.where(F.pmod("word", F.lit(_PARTS)) == part)
+
+
+def _heads(entries: DataFrame) -> DataFrame:
+    """The earliest entry of each word that stands in several lines."""
+    heads = entries.groupBy("word").agg(
+        F.min(F.struct("number", "size", "bits", "place")).alias("head"), F.count("*").alias("n")
+    )
+    return heads.where("n > 1").select("word", "head.*")
 
 
 def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -119,7 +135,7 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
     common = left + F.least("place_a", "place")
     total = F.col("size_a") + F.col("size")
-    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(c))) for c in ("bits", "more"))
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
     pairs = earlier.join(
         later,
         (F.col("word_a") == F.col("word"))
@@ -131,8 +147,9 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return stored(pairs.select("number_a", "number").distinct(), "line-pairs")
 
 
-def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _verified(parts: list[DataFrame], first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The later lines of those pairs whose full word sets are similar enough."""
+    pairs = reduce(DataFrame.union, parts).distinct()
     needed = pairs.select("number").union(pairs.select("number_a")).distinct()
     needed = first.select("number", "at.*").join(needed, "number").groupBy("doc_id")
     needed = stored(needed.agg(F.collect_list(F.struct("line", "number")).alias("wanted")), "line-needed")
