@@ -4,7 +4,7 @@ A line is the set of its words, and two lines match at a Jaccard similarity of
 at least 0.8.  The join is exact.  Words are ordered by rarity over the whole
 corpus, and matching lines must share one of their first, rarest words (the
 prefix).  Lines of too different length, or whose shared word stands too late to
-leave enough in common, are passed over.  So are lines whose 64-bit parity maps
+leave enough in common, are passed over.  So are lines whose 128-bit parity maps
 differ in more bits than similar lines can have differing words.  The rest is
 verified word by word.
 
@@ -40,13 +40,14 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     ).withColumn("words", _words(F.col("words")))
 
 
-def _parity_map(words: str) -> Column:
-    """64 bits: whether an odd number of the words' hashes fall on each.
+def _parity_map(words: str, half: int) -> Column:
+    """64 bits: whether an odd number of the hashes of half of all words fall on each.
 
     Shared words cancel out, so two maps never differ in more bits than the
     lines have words that are not shared.
     """
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+    chosen = lambda h: F.shiftright(h, 6).bitwiseAND(1).bitwiseXOR(F.lit(1 - half).cast("long"))
+    bit = lambda h: F.call_function("shiftleft", chosen(h), h.bitwiseAND(63).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
@@ -94,12 +95,13 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             "at",
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
-            _parity_map("ordered").alias("bits"),
+            _parity_map("ordered", 0).alias("bits"),
+            _parity_map("ordered", 1).alias("more"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
     rows = stored(sets, "line-sets")
-    same = ["key", "size", "bits"]
+    same = ["key", "size", "bits", "more"]
     first = rows.groupBy(*same).agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"), F.count("*").alias("n"))
     # Numbers that rise with the place: short, so that the joins below move little.
     first = stored(first.orderBy("at", "key").withColumn("number", F.monotonically_increasing_id()), "line-firsts")
@@ -117,14 +119,14 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _entries(lines: DataFrame, part: int) -> DataFrame:
     """A row for each prefix word of each line, of one part of all words."""
-    entries = lines.select("number", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    entries = lines.select("number", "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
     return entries.where(F.pmod("word", F.lit(_PARTS)) == part)
 
 
 def _heads(entries: DataFrame) -> DataFrame:
     """The earliest entry of each word that stands in several lines."""
     heads = entries.groupBy("word").agg(
-        F.min(F.struct("number", "size", "bits", "place")).alias("head"), F.count("*").alias("n")
+        F.min(F.struct("number", "size", "bits", "more", "place")).alias("head"), F.count("*").alias("n")
     )
     return heads.where("n > 1").select("word", "head.*")
 
@@ -135,7 +137,7 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
     common = left + F.least("place_a", "place")
     total = F.col("size_a") + F.col("size")
-    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
+    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(c))) for c in ("bits", "more"))
     pairs = earlier.join(
         later,
         (F.col("word_a") == F.col("word"))
