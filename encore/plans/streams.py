@@ -391,7 +391,7 @@ def live_song_daily_upsert(spark: SparkSession, base_dir: str, root: str | None
     paths = _root(spark, "live_song_daily_upsert", root)
     mart = paths.table("song_daily_metrics")
     q = start_song_daily_upsert(
-        stored_topic_stream(spark, base_dir), paths.table("staged_history"), mart,
+        stored_topic_stream(spark, base_dir), paths.table("song_daily_tallies"), mart,
         paths.checkpoint("upsert"), DRAIN,
     )
     _drain(q)

@@ -187,6 +187,22 @@ def test_song_daily_upsert_is_idempotent(spark, scratch):
     assert rows_of_spark(got) == rows_of_spark(marts.song_daily_metrics(staged))
 
 
+def test_song_daily_upsert_leaves_other_songs_alone(spark, scratch):
+    base = small_base()
+    staged = marts.stage_events(decode_event_messages(spark.read.parquet(f"{base}/event_messages.parquet")))
+    tallies, mart = os.path.join(scratch, "t"), os.path.join(scratch, "m")
+    apply = song_daily_upserter(tallies, mart)
+    apply(staged, 0)
+    before = set(spark.read.parquet(mart).inputFiles())
+    one = spark.createDataFrame(staged.limit(1).collect(), staged.schema)
+    apply(one, 1)
+    after = set(spark.read.parquet(mart).inputFiles())
+    changed = {os.path.dirname(f) for f in before ^ after}
+    assert len(changed) == 1 and len(before & after) > 1
+    got = spark.read.parquet(mart).select(*marts.song_daily_metrics(staged).columns)
+    assert rows_of_spark(got) == rows_of_spark(marts.song_daily_metrics(staged.unionByName(one)))
+
+
 def test_stream_upsert_equals_mart(spark, scratch):
     base = small_base()
     got = streams.live_song_daily_upsert(spark, base, root=scratch)
