@@ -40,14 +40,14 @@ def test_incremental_refresh_leaves_other_dates_alone(spark, scratch):
     events = read_play_events(spark, base)
     from encore.functions.calendar import utc_date
 
-    dated = events.withColumn("event_date", utc_date("event_ts"))
-    dated.write.partitionBy("event_date").parquet(raw_path)
+    marts.land_raw(events, raw_path, "first")
     mart_ops.song_daily_metrics(mart_ops.stage_events(events)).write.partitionBy("event_date").parquet(mart_path)
     before = {p: os.listdir(p) for p in glob.glob(f"{mart_path}/event_date=*")}
     # Only the messages of one day form the new batch here.
     batch = decode_event_messages(read_event_messages(spark, base)).select(*events.columns)
     one_day = batch.filter(utc_date("event_ts") == F.lit("2024-03-10").cast("date"))
-    touched = marts.refresh_song_daily(spark, one_day, raw_path, mart_path)
+    for _ in range(2):  # the second time stands for a retry, which must not land the batch twice
+        touched = marts.refresh_song_daily(spark, one_day, raw_path, mart_path, "second")
     assert [str(d) for d in touched] == ["2024-03-10"]
     for path, files in before.items():
         if not path.endswith("2024-03-10"):

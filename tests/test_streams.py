@@ -227,8 +227,9 @@ def test_incremental_refresh_equals_rebuild(spark, scratch):
     got = incremental_mart_refresh(spark, base, root=scratch)
     raw = read_play_events(spark, base).select(*[c for c in read_play_events(spark, base).columns])
     batch = decode_event_messages(read_event_messages(spark, base)).select(*raw.columns)
-    want = marts.song_daily_metrics(marts.stage_events(raw.unionByName(batch)))
-    assert rows_of_spark(got) == rows_of_spark(want)
+    want = rows_of_spark(marts.song_daily_metrics(marts.stage_events(raw.unionByName(batch))))
+    assert rows_of_spark(got) == want
+    assert rows_of_spark(incremental_mart_refresh(spark, base, root=scratch)) == want
 
 
 def test_live_summary_resumes_from_its_checkpoints(spark, scratch):
