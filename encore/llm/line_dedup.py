@@ -36,8 +36,8 @@ def _words(line: Column) -> Column:
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return documents.select(
-        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "words")
-    ).withColumn("words", _words(F.col("words")))
+        F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "content")
+    )
 
 
 def _parity_map(words: str, half: int) -> Column:
@@ -82,14 +82,16 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = _lines(documents, doc_id, text)
     rarity = _rarity(documents, text)
-    hashed = F.transform("words", lambda w: F.xxhash64(w))
+    # Hashed before repeats are removed: Spark compares numbers faster than strings.
+    hashed = F.transform(F.split("content", _SPACES), lambda w: F.xxhash64(w))
+    hashed = F.array_distinct(F.array_remove(hashed, F.xxhash64(F.lit(""))))
     rank = lambda h: F.element_at(rarity, (F.pmod(h, F.lit(_PLACES)) + 1).cast("int")).cast("long")
     ordered = F.sort_array(
         F.transform(hashed, lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1)))
     )
     size = F.size("ordered")
     sets = (
-        lines.where(F.size("words") > 0)
+        lines.where(F.col("content").rlike("[^\\x20\\x09-\\x0D]"))
         .select(F.struct("doc_id", "line").alias("at"), ordered.alias("ordered"))
         .select(
             "at",
