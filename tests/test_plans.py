@@ -5,7 +5,8 @@ import pytest
 from compare import data_dir
 
 from encore.operators import live, marts, quality, report, sessions, windows
-from encore.sources.tables import read_play_events
+from encore.sources.messages import decode_event_messages, message_events
+from encore.sources.tables import read_event_messages, read_play_events
 
 
 def plan_text(df):
@@ -54,3 +55,11 @@ def test_columns_are_pruned(events):
 
 def test_session_assignment_has_no_python(events):
     assert "Python" not in plan_text(sessions.assign_sessions(events))
+
+
+def test_filters_do_not_repeat_the_decoding(spark):
+    messages = read_event_messages(spark, data_dir("sf0.001"))
+    decoded = decode_event_messages(messages)
+    once = plan_text(decoded).count("from_json")
+    assert plan_text(decoded.where("event_ts is not null and action = 'play'")).count("from_json") == once
+    assert plan_text(message_events(messages)).count("from_json") == once
