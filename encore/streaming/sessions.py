@@ -1,18 +1,22 @@
 """Start-anchored listening sessions on the unkeyed event stream.
 
 Messages carry no key, so one listener's events can arrive in any order and
-in any partition.  Each listener's recent events are buffered in Spark's
-state store (``applyInPandasWithState`` keyed by user) until the watermark
-passes them; then they are sorted and folded into sessions with the carried
-state (current session start and number), and emitted once, in append mode.
-An event-time timeout flushes a listener's buffer when the watermark moves
-past it without new events.
+in any partition.  Recent events are buffered in Spark's state store
+(``applyInPandasWithState``) until the watermark passes them; then each listener's
+are sorted and folded into sessions with the carried state (current session start
+and number), and emitted once, in append mode.  An event-time timeout flushes
+a buffer when the watermark moves past it without new events.
+
+Listeners share a fixed number of buffers, by the hash of their id.  A call per buffer
+handles thousands of listeners at once, where a call per listener would spend
+nearly all its time on starting.  Events wait as compressed Arrow data, since
+Spark hands the whole state over with every few thousand new rows.
 
 The watermark follows the earlier of event time and arrival, so an event dated
 years ahead by a broken clock makes no later event late.  It waits itself until its
 time comes.
 
-State per listener is two numbers plus the events inside the lateness
+State is two numbers per listener plus the events inside the lateness
 allowance, so it is bounded by event rate times ``delay``, if each micro-batch
 is: limit what a trigger reads (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``).  The fold jumps
 from one session start to the next with a binary search over the sorted
@@ -26,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +43,12 @@ from encore.schema import EVENT_FIELDS
 
 _CARRIED = ("event_id", "song_id", "artist_id", "action", "device", "location")
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("start", T.LongType()),
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("t", T.ArrayType(T.LongType())),
-    ]
-    + [T.StructField(c, T.ArrayType(T.StringType())) for c in _CARRIED]
-)
+# Fixed for the life of a checkpoint: a listener's buffer is found by it.
+BUFFERS = 512
+
+STATE_SCHEMA = "sessions binary, waiting binary"
+_SESSIONS = pa.schema([("user_id", pa.string()), ("start", pa.int64()), ("seq", pa.int32())])
+_WAITING = pa.schema([("user_id", pa.string()), ("_t", pa.int64()), *[(c, pa.string()) for c in _CARRIED]])
 
 OUTPUT_SCHEMA = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("_t", T.LongType())]
@@ -71,39 +74,60 @@ def fold_sessions(times: np.ndarray, start, seq: int, length: int):
     return starts, seqs, start, seq
 
 
+def _pack(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpack(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _fold_listeners(ready: pd.DataFrame, sessions: dict, length: int) -> pd.DataFrame:
+    """``ready`` by listener and time, with session starts and numbers; updates ``sessions``,
+    each listener's current start and number."""
+    codes, users = pd.factorize(ready["user_id"])
+    order = np.lexsort((ready["_t"].to_numpy(), codes))
+    out = ready.iloc[order]
+    times = out["_t"].to_numpy(np.int64)
+    ends = np.cumsum(np.bincount(codes, minlength=len(users)))
+    starts, seqs = np.empty(len(out), dtype=np.int64), np.empty(len(out), dtype=np.int32)
+    begin = 0
+    for user, end in zip(users, ends):
+        start, seq = sessions.get(user, (None, 0))
+        starts[begin:end], seqs[begin:end], *current = fold_sessions(times[begin:end], start, seq, length)
+        sessions[user] = tuple(current)
+        begin = end
+    return out.assign(_start=starts, session_seq=seqs)
+
+
 def _session_fold(length: int):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        start, seq = None, 0
-        parts = []
+        packed_sessions, parts = None, []
         if state.exists:
-            saved = state.get
-            start, seq = saved[0], int(saved[1] or 0)
-            buffered = {"_t": list(saved[2] or [])}
-            for i, c in enumerate(_CARRIED):
-                buffered[c] = list(saved[3 + i] or [])
-            parts.append(pd.DataFrame(buffered))
+            packed_sessions, waiting = state.get
+            parts.append(_unpack(waiting))
         for pdf in batches:
-            parts.append(pdf[["_t", *_CARRIED]])
-        pending = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["_t", *_CARRIED])
-        pending = pending.sort_values("_t", kind="stable").reset_index(drop=True)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        ready = pending[pending["_t"] <= watermark]
-        waiting = pending[pending["_t"] > watermark]
-        if len(ready):
-            starts, seqs, start, seq = fold_sessions(ready["_t"].to_numpy(np.int64), start, seq, length)
-            out = ready.copy()
-            out.insert(0, "user_id", user)
-            out["_start"] = starts
-            out["session_seq"] = seqs
-            yield out[[f.name for f in OUTPUT_SCHEMA.fields]]
-        state.update(
-            (start, seq, waiting["_t"].astype("int64").tolist())
-            + tuple(waiting[c].tolist() for c in _CARRIED)
-        )
-        if len(waiting):
+            parts.append(pa.Table.from_pandas(pdf[_WAITING.names], _WAITING, preserve_index=False))
+        pending = pa.concat_tables(parts) if parts else _WAITING.empty_table()
+        times = pending["_t"].to_numpy()
+        due = times <= state.getCurrentWatermarkMs() * 1000
+        if due.any():
+            sessions = {}
+            if packed_sessions is not None:
+                users, starts, seqs = (c.to_pylist() for c in _unpack(packed_sessions).columns)
+                sessions = dict(zip(users, zip(starts, seqs)))
+            ready = pending.filter(pa.array(due)).to_pandas()
+            yield _fold_listeners(ready, sessions, length)[[f.name for f in OUTPUT_SCHEMA.fields]]
+            starts, seqs = zip(*sessions.values())
+            packed_sessions = _pack(pa.table([list(sessions), starts, seqs], schema=_SESSIONS))
+            pending, times = pending.filter(pa.array(~due)), times[~due]
+        state.update((packed_sessions, _pack(pending)))
+        if len(times):
             # Wake as soon as the watermark passes the earliest waiting event.
-            state.setTimeoutTimestamp(int(waiting["_t"].min() // 1000) + 1)
+            state.setTimeoutTimestamp(int(times.min() // 1000) + 1)
 
     return run
 
@@ -119,9 +143,12 @@ def streaming_sessions(events: DataFrame, max_length="2 hours", delay: str = "10
         events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
         .withColumn("_seen", F.least("event_ts", "kafka_timestamp"))
         .withWatermark("_seen", delay)
-        .select("user_id", "_seen", epoch_micros("event_ts").alias("_t"), *_CARRIED)
+        .select(
+            F.pmod(F.xxhash64("user_id"), F.lit(BUFFERS)).alias("_buffer"),
+            "user_id", "_seen", epoch_micros("event_ts").alias("_t"), *_CARRIED,
+        )
     )
-    folded = keyed.groupBy("user_id").applyInPandasWithState(
+    folded = keyed.groupBy("_buffer").applyInPandasWithState(
         _session_fold(length),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

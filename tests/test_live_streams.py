@@ -13,8 +13,9 @@ from encore.sources.messages import decode_event_messages, message_events
 from encore.streaming import lateness, live
 from encore.streaming.job import StreamPaths
 from encore.streaming.progress import ProgressLog
+from encore.streaming.sessions import BUFFERS, streaming_sessions
 from encore.streaming.sinks import latest_per_key, latest_version, write_version
-from encore.streaming.source import read_message_stream
+from encore.streaming.source import read_message_stream, stored_topic_stream
 from encore.streaming.windowed import WINDOWED, start_windowed
 
 DRAIN = {"availableNow": True}
@@ -153,3 +154,21 @@ def test_stream_sessions_survive_a_broken_clock(spark, scratch):
     last = start + 1500 * 5 + 37 * 19 - 600
     due = rows_of_spark(sessions.assign_sessions(everything).where(F.unix_seconds("event_ts") <= last))
     assert len(due) > 90 and rows_of_spark(found) == due
+
+
+def test_stream_sessions_share_buffers_and_keep_rows_of_overlapping_files(spark, scratch):
+    start = 1709600000
+    messages = spark.range(6000).selectExpr(
+        "cast(null as binary) as key",
+        f"""cast(concat('{{"event_id": "e', id, '", "event_ts": ', {start} + 10 * id, ', "user_id": "user_', id % 1500, '"}}') as binary) as value""",
+        "'events' as topic", "0 as partition", "id as offset", f"timestamp_seconds({start} + 10 * id) as timestamp", "0 as timestampType",
+    )
+    messages.repartition(4).write.parquet(f"{scratch}/event_messages.parquet")  # each file covers the whole time
+    found = streams.streaming_sessions(spark, scratch, root=f"{scratch}/run", files=2)
+    due = sessions.assign_sessions(message_events(messages)).where(F.unix_seconds("event_ts") <= start + 59990 - 600)
+    assert rows_of_spark(found) == rows_of_spark(due)
+
+    folded = streaming_sessions(message_events(stored_topic_stream(spark, scratch)))
+    query = folded.writeStream.format("memory").queryName("shared_buffers").trigger(**DRAIN).start()
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= BUFFERS < 1500
