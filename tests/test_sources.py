@@ -1,7 +1,9 @@
 """Decoding topic payloads, conforming text times and the encode/decode round trip."""
 
 import datetime as dt
+import glob
 import json
+import os
 
 from compare import data_dir
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from rows import TEN_EVENTS, events, with_kafka_time
 from encore.schema import MESSAGE_SCHEMA
 from encore.sources import messages, records
 from encore.sources.encode import encode_events
+from encore.sources.sinks import write_messages
 
 UTC = dt.timezone.utc
 VALID = {
@@ -160,3 +163,11 @@ def test_payload_times_keep_microseconds_of_longer_fractions(spark):
     assert [tuple(r) for r in sorted(decoded)] == [
         (0, False, start + 123456), (1, False, start - 7200_000000 + 123456), (2, False, start + 500000),
     ]
+
+
+def test_text_messages_are_compressed(spark, scratch):
+    messages = spark.range(2000).selectExpr("concat('{\"event_id\": \"', id, '\"}') as value")
+    write_messages(messages, f"{scratch}/messages")
+    files = glob.glob(f"{scratch}/messages/part-*")
+    assert sum(os.path.getsize(f) for f in files) < messages.selectExpr("sum(length(value))").first()[0] / 2
+    assert sorted(spark.read.text(f"{scratch}/messages").collect()) == sorted(messages.collect())
