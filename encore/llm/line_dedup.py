@@ -4,34 +4,40 @@ A line is the set of its words, and two lines match at a Jaccard similarity of
 at least 0.8.  The join is exact.  Words are ordered by rarity over the whole
 corpus, and matching lines must share one of their first, rarest words (the
 prefix).  Lines of too different length, or whose shared word stands too late to
-leave enough in common, are passed over.  So are lines whose 128-bit parity maps
-differ in more bits than similar lines can have differing words.  The rest is
-verified word by word.
+leave enough in common, are passed over.  So are lines whose parity maps differ
+in more bits than similar lines can have differing words.  The rest is verified
+word by word.
 
 Equal lines are one set from the start.  Each set is first compared with the
-earliest set under each of its prefix words.  Only sets without a match go on to
-be compared with all earlier ones, so that a much-copied line never meets all
-its copies.  The prefix words are joined in parts, one after the other, and
-each part's shuffle files are deleted at its end, so that the disks never hold
-all of them.  All steps are DataFrame functions.
+earliest set under each of its three rarest words.  Only sets without a match go
+on to be compared with all earlier ones under all prefix words, so that a
+much-copied line hardly ever meets all its copies.  Each step's shuffle files are
+deleted at its end.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.tables import hinted, read_table, shuffles_freed, stored
 
-_PLACES = 1 << 14
-_PARTS = 2
+_PLACES = 1 << 16
+_HEADS = 3
+_LONG = 80
 _SPACES = "[\\x20\\x09-\\x0D]+"
 
 
+def _pieces(line: Column) -> Column:
+    """The words of a line, and empty strings.  Splitting at blanks alone needs no pattern, which is faster."""
+    other = line.contains("\t") | line.contains("\v") | line.contains("\f") | line.contains("\r")
+    return F.when(other, F.split(line, _SPACES)).otherwise(F.split(line, " "))
+
+
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, _SPACES), ""))
+    return F.array_distinct(F.array_remove(_pieces(line), ""))
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -40,25 +46,24 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
-def _parity_map(words: str, half: int) -> Column:
-    """64 bits: whether an odd number of the hashes of half of all words fall on each.
+def _parity_map(words: str, chosen: Callable[[Column], Column]) -> Column:
+    """64 bits: whether an odd number of the hashes of all chosen words fall on each.
 
     Shared words cancel out, so two maps never differ in more bits than the
     lines have words that are not shared.
     """
-    chosen = lambda h: F.shiftright(h, 6).bitwiseAND(1).bitwiseXOR(F.lit(1 - half).cast("long"))
     bit = lambda h: F.call_function("shiftleft", chosen(h), h.bitwiseAND(63).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def _rarity(documents: DataFrame, text: str) -> Column:
-    """An array that gives each of 2**14 hashed word places the magnitude of its count.
+def _rarity(lines: DataFrame) -> Column:
+    """An array that gives each of 2**16 hashed word places the magnitude of its count.
 
     Any order of words makes the join exact; this one is short enough to stand
     in the plan, and it puts all frequent words last.
     """
-    place = F.pmod(F.xxhash64("word"), F.lit(_PLACES)).cast("int")
-    words = documents.select(F.explode(F.split(text, _SPACES)).alias("word"))
+    place = F.xxhash64("word").bitwiseAND(_PLACES - 1).cast("int")
+    words = lines.select(F.explode(_pieces(F.col("content"))).alias("word"))
     counts = dict(words.groupBy(place.alias("place")).count().collect())
     sizes = ",".join(str(min((counts.get(k, 0) ** 3).bit_length(), 127)) for k in range(_PLACES))
     return F.split(F.lit(sizes), ",").cast("array<int>")
@@ -81,24 +86,28 @@ def find_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 
 def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     lines = _lines(documents, doc_id, text)
-    rarity = _rarity(documents, text)
+    rarity = _rarity(lines)
+    # Never null, so that Spark sorts plain numbers.
+    rank = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(_PLACES - 1).cast("int")), F.lit(0)).cast("long")
+    ranked = lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1))
     # Hashed before repeats are removed: Spark compares numbers faster than strings.
-    hashed = F.transform(F.split("content", _SPACES), lambda w: F.xxhash64(w))
-    hashed = F.array_distinct(F.array_remove(hashed, F.xxhash64(F.lit(""))))
-    rank = lambda h: F.element_at(rarity, (F.pmod(h, F.lit(_PLACES)) + 1).cast("int")).cast("long")
-    ordered = F.sort_array(
-        F.transform(hashed, lambda h: F.shiftleft(rank(h), 56).bitwiseOR(h.bitwiseAND((1 << 56) - 1)))
-    )
+    hashed = F.transform(_pieces(F.col("content")), lambda w: F.xxhash64(w))
+    ordered = F.array_distinct(F.sort_array(F.transform(hashed, ranked)))
     size = F.size("ordered")
+    # A second map, of half of all words, keeps long lines apart, which fill the first one.
+    half = _parity_map("ordered", lambda h: F.shiftright(h, 6).bitwiseAND(1))
     sets = (
         lines.where(F.col("content").rlike("[^\\x20\\x09-\\x0D]"))
-        .select(F.struct("doc_id", "line").alias("at"), ordered.alias("ordered"))
+        .select(
+            F.struct("doc_id", "line").alias("at"),
+            F.array_remove(ordered, ranked(F.xxhash64(F.lit("")))).alias("ordered"),
+        )
         .select(
             "at",
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
-            _parity_map("ordered", 0).alias("bits"),
-            _parity_map("ordered", 1).alias("more"),
+            _parity_map("ordered", lambda h: F.lit(1).cast("long")).alias("bits"),
+            F.when(size > _LONG, half).otherwise(0).alias("more"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
@@ -110,50 +119,57 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     copied = first.where("n > 1").select(*same, F.col("at").alias("first"))
     copies = rows.select("at", *same).join(copied, same).where("at > first").select("at")
 
-    pairs = [_candidates(_heads(_entries(first, part)), _entries(first, part)) for part in range(_PARTS)]
-    matches = _verified(pairs, first, documents, doc_id, text)
-    left = first.join(hinted(matches, 1_000_000), "number", "left_anti")
-    pairs = [_candidates(_entries(first, part), _entries(left, part)) for part in range(_PARTS)]
-    matches = matches.union(_verified(pairs, first, documents, doc_id, text))
+    rarest = _entries(first.withColumn("prefix", F.slice("prefix", 1, _HEADS)).withColumn("open", F.lit(1)))
+    matches = _verified(_candidates(_heads(rarest), rarest), first, documents, doc_id, text)
+    met = hinted(matches.withColumn("met", F.lit(1)), 1_000_000)
+    entries = _entries(first.join(met, "number", "left").withColumn("open", F.when(F.col("met").isNull(), 1).otherwise(0)))
+    matches = matches.union(_verified(_candidates(entries, entries), first, documents, doc_id, text))
     similar = first.join(matches, "number", "left_semi").select("at", F.lit(False))
     return copies.select("at", F.lit(True).alias("exact")).union(similar).select("at.doc_id", "at.line", "exact")
 
 
-def _entries(lines: DataFrame, part: int) -> DataFrame:
-    """A row for each prefix word of each line, of one part of all words."""
-    entries = lines.select("number", "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
-    return entries.where(F.pmod("word", F.lit(_PARTS)) == part)
+def _entries(lines: DataFrame) -> DataFrame:
+    """A row for each prefix word of each line that can be similar to another: fewer than four words allow no difference.
+
+    ``turn`` rises with the line's number and is odd if the line is open, that is, still without a match.
+    """
+    turn = (2 * F.col("number") + F.col("open")).alias("turn")
+    return lines.where("size >= 4").select(turn, "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
 
 
 def _heads(entries: DataFrame) -> DataFrame:
     """The earliest entry of each word that stands in several lines."""
     heads = entries.groupBy("word").agg(
-        F.min(F.struct("number", "size", "bits", "more", "place")).alias("head"), F.count("*").alias("n")
+        F.min(F.struct("turn", "size", "bits", "more", "place")).alias("head"), F.count("*").alias("n")
     )
-    return heads.where("n > 1").select("word", "head.*")
+    return heads.where("n > 1").select("head.*", "word")
 
 
 def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Pairs (number_a, number) under a shared prefix word that pass all filters."""
-    earlier = earlier.select(*[F.col(c).alias(f"{c}_a") for c in earlier.columns])
-    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
-    common = left + F.least("place_a", "place")
-    total = F.col("size_a") + F.col("size")
-    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(c))) for c in ("bits", "more"))
-    pairs = earlier.join(
-        later,
-        (F.col("word_a") == F.col("word"))
-        & (F.col("number_a") < F.col("number"))
-        & (5 * F.least("size_a", "size") >= 4 * F.greatest("size_a", "size"))
+    """Pairs (number_a, number) of a line and an open later one under a shared prefix word that pass all filters."""
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    common = F.least(a("size") - a("place"), b("size") - b("place")) + F.least(a("place"), b("place"))
+    total = a("size") + b("size")
+    bits, more = a("bits").bitwiseXOR(b("bits")), a("more").bitwiseXOR(b("more"))
+    apart = F.bit_count(more) + F.bit_count(bits.bitwiseXOR(more))
+    differing = F.when(F.least(a("size"), b("size")) > _LONG, apart).otherwise(F.bit_count(bits))
+    # One condition on both turns: a filter on the later side alone would keep Spark from shuffling equal sides once.
+    pairs = earlier.alias("a").join(
+        later.alias("b"),
+        (a("word") == b("word"))
+        & (a("turn") < b("turn") * b("turn").bitwiseAND(1))
+        & (5 * F.least(a("size"), b("size")) >= 4 * F.greatest(a("size"), b("size")))
         & (9 * common >= 4 * total)
         & (9 * differing <= total),
     )
-    return stored(pairs.select("number_a", "number").distinct(), "line-pairs")
+    number = lambda turn: F.shiftright(turn, 1)
+    return stored(
+        pairs.select(number(a("turn")).alias("number_a"), number(b("turn")).alias("number")).distinct(), "line-pairs"
+    )
 
 
-def _verified(parts: list[DataFrame], first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The later lines of those pairs whose full word sets are similar enough."""
-    pairs = reduce(DataFrame.union, parts).distinct()
     needed = pairs.select("number").union(pairs.select("number_a")).distinct()
     needed = first.select("number", "at.*").join(needed, "number").groupBy("doc_id")
     needed = stored(needed.agg(F.collect_list(F.struct("line", "number")).alias("wanted")), "line-needed")

@@ -137,6 +137,26 @@ def test_repeated_lines(spark):
     assert cut[10] == "unseen\n" and cut[900] is None and cut[901] == ""
 
 
+def test_repeated_lines_of_many_lengths(spark):
+    """Similar lines on both sides of every length limit, groups of near copies, and words parted by tabs."""
+    texts = []
+    for k, length in enumerate([3, 4, 5, 9, 40, 79, 81, 99, 130, 200]):
+        words = sentences(50 + k, 1, length, 5000)[0].split()
+        edited = lambda n: [f"new{k}x{n}x{i}" if i < n else w for i, w in enumerate(words)]
+        longer = [*words, *(f"more{k}x{i}" for i in range(length // 4))]
+        near = [" ".join(edited(n)) for n in sorted({1, length // 9, length // 9 + 1, length // 5})]
+        texts += [" ".join(words), "\n".join(near), "\t".join(words[::-1]), " \v".join(longer), "  ".join([*longer, "last"])]
+    want, seen = [], []
+    for doc, text in enumerate(texts, 1):
+        for k, line in enumerate(text.split("\n")):
+            words = frozenset(line.split())
+            if any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
+                want.append((doc, k))
+            seen.append(words)
+    found = line_dedup.find_repeated_lines(frame(spark, rows(texts))).select("doc_id", "line").collect()
+    assert sorted(map(tuple, found)) == want
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
