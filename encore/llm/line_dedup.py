@@ -9,8 +9,8 @@ in more bits than similar lines can have differing words.  The rest is verified
 word by word.
 
 Equal lines are one set from the start.  Each set is first compared with the
-earliest set under each of its three rarest words.  Only sets without a match go
-on to be compared with all earlier ones under all prefix words, so that a
+earliest set under each of four of its prefix words.  Only sets without a match
+go on to be compared with all earlier ones under all prefix words, so that a
 much-copied line hardly ever meets all its copies.  Each step's shuffle files are
 deleted at its end.  All steps are DataFrame functions.
 """
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from encore.llm.tables import hinted, read_table, shuffles_freed, stored
 
 _PLACES = 1 << 16
-_HEADS = 3
-_LONG = 80
+_HEADS = 4
 _SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -94,7 +93,7 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     hashed = F.transform(_pieces(F.col("content")), lambda w: F.xxhash64(w))
     ordered = F.array_distinct(F.sort_array(F.transform(hashed, ranked)))
     size = F.size("ordered")
-    # A second map, of half of all words, keeps long lines apart, which fill the first one.
+    # One map of all words and one of half of them: together they tell as much as a map of 128 bits.
     half = _parity_map("ordered", lambda h: F.shiftright(h, 6).bitwiseAND(1))
     sets = (
         lines.where(F.col("content").rlike("[^\\x20\\x09-\\x0D]"))
@@ -107,7 +106,7 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             size.alias("size"),
             F.xxhash64("ordered").alias("key"),
             _parity_map("ordered", lambda h: F.lit(1).cast("long")).alias("bits"),
-            F.when(size > _LONG, half).otherwise(0).alias("more"),
+            half.alias("more"),
             F.transform(F.slice("ordered", 1, F.floor(size / 5).cast("int") + 1), lambda h: F.hash(h)).alias("prefix"),
         )
     )
@@ -119,22 +118,26 @@ def _find(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     copied = first.where("n > 1").select(*same, F.col("at").alias("first"))
     copies = rows.select("at", *same).join(copied, same).where("at > first").select("at")
 
-    rarest = _entries(first.withColumn("prefix", F.slice("prefix", 1, _HEADS)).withColumn("open", F.lit(1)))
-    matches = _verified(_candidates(_heads(rarest), rarest), first, documents, doc_id, text)
+    # Those of the smallest hashes: the rarest words of a near copy are often the ones that were changed.
+    few = F.slice(F.sort_array("prefix"), 1, _HEADS)
+    some = first.select("number", "size", "bits", "more", "prefix", F.lit(1).alias("open"), F.explode(few).alias("word"))
+    some = _entries(some, (F.array_position("prefix", F.col("word")) - 1).cast("int").alias("place"), F.col("word"))
+    matches = _verified(_candidates(_heads(some), some), first, documents, doc_id, text)
     met = hinted(matches.withColumn("met", F.lit(1)), 1_000_000)
-    entries = _entries(first.join(met, "number", "left").withColumn("open", F.when(F.col("met").isNull(), 1).otherwise(0)))
+    rest = first.join(met, "number", "left").withColumn("open", F.when(F.col("met").isNull(), 1).otherwise(0))
+    entries = _entries(rest, F.posexplode("prefix").alias("place", "word"))
     matches = matches.union(_verified(_candidates(entries, entries), first, documents, doc_id, text))
-    similar = first.join(matches, "number", "left_semi").select("at", F.lit(False))
+    similar = first.join(hinted(matches, 1_000_000), "number", "left_semi").select("at", F.lit(False))
     return copies.select("at", F.lit(True).alias("exact")).union(similar).select("at.doc_id", "at.line", "exact")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    """A row for each prefix word of each line that can be similar to another: fewer than four words allow no difference.
+def _entries(lines: DataFrame, *places: Column) -> DataFrame:
+    """A row for each chosen word of each line that can be similar to another: fewer than four words allow no difference.
 
     ``turn`` rises with the line's number and is odd if the line is open, that is, still without a match.
     """
     turn = (2 * F.col("number") + F.col("open")).alias("turn")
-    return lines.where("size >= 4").select(turn, "size", "bits", "more", F.posexplode("prefix").alias("place", "word"))
+    return lines.where("size >= 4").select(turn, "size", "bits", "more", *places)
 
 
 def _heads(entries: DataFrame) -> DataFrame:
@@ -151,8 +154,7 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     common = F.least(a("size") - a("place"), b("size") - b("place")) + F.least(a("place"), b("place"))
     total = a("size") + b("size")
     bits, more = a("bits").bitwiseXOR(b("bits")), a("more").bitwiseXOR(b("more"))
-    apart = F.bit_count(more) + F.bit_count(bits.bitwiseXOR(more))
-    differing = F.when(F.least(a("size"), b("size")) > _LONG, apart).otherwise(F.bit_count(bits))
+    differing = F.bit_count(more) + F.bit_count(bits.bitwiseXOR(more))
     # One condition on both turns: a filter on the later side alone would keep Spark from shuffling equal sides once.
     pairs = earlier.alias("a").join(
         later.alias("b"),
@@ -171,7 +173,7 @@ def _candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The later lines of those pairs whose full word sets are similar enough."""
     needed = pairs.select("number").union(pairs.select("number_a")).distinct()
-    needed = first.select("number", "at.*").join(needed, "number").groupBy("doc_id")
+    needed = first.select("number", "at.*").join(hinted(needed, 1_000_000), "number").groupBy("doc_id")
     needed = stored(needed.agg(F.collect_list(F.struct("line", "number")).alias("wanted")), "line-needed")
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = texts.join(hinted(needed, 200_000), F.col("id").eqNullSafe(F.col("doc_id")))
