clean_events: read the events once per written table

Symptom: Writing the clean and the quarantine table read the raw events three times and repeated the repairs for every rule.
Evidence: On 1.62 million events, 8,007,466 rows were read, 601 MB shuffled and 1,023 task seconds spent per GB.
Fix: Rejected rows now come from one outer join with the kept events, and the first event of an id is the least of its ordered fields, without a second copy of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1226 -> 807 s, shuffle 6.15 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.87 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 5640 -> 3549 s, shuffle 36.88 -> 30.96 GB, spill 0.00 -> 0.00 GB, read 20.98 -> 17.59 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1193 -> 850 s, shuffle 6.10 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.84 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -38,10 +38,12 @@ def judge_events(events: DataFrame) -> DataFrame:
 
 def first_events(judged: DataFrame) -> DataFrame:
     """One valid event per id: the earliest arrival, ties by the other fields, NULL last."""
-    order = [p for c in ("kafka_timestamp", *EVENT_FIELDS[1:]) for p in (F.col(c).isNull(), F.col(c))]
-    valid = judged.where(F.size("breaks") == 0)
-    best = valid.groupBy("event_id").agg(F.min_by(F.struct(*RAW_FIELDS[1:]), F.struct(*order)).alias("best"))
-    return best.select("event_id", "best.*")
+    order = [p for c in ("kafka_timestamp", *EVENT_FIELDS[1:]) for p in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    # The order names every field, so its least value is the event itself.  Invalid rows give NULL there;
+    # a filter would be moved before the repairs and repeat them for every rule.
+    valid = F.when(F.size("breaks") == 0, F.struct(*order))
+    best = judged.groupBy("event_id").agg(F.min(valid).alias("best")).where(F.col("best").isNotNull())
+    return best.select("event_id", *[F.col(f"best.{c}") for c in RAW_FIELDS[1:]])
 
 
 def rejected_events(judged: DataFrame, kept: DataFrame) -> DataFrame:
@@ -49,12 +51,17 @@ def rejected_events(judged: DataFrame, kept: DataFrame) -> DataFrame:
 
     Plain repeats of a kept event are not errors and are left out.
     """
-    invalid = judged.where(F.size("breaks") > 0).select("received.*", "breaks")
     fields = F.struct(*EVENT_FIELDS[1:])
     chosen = kept.select(F.col("event_id").alias("kept_id"), fields.alias("kept_event"))
-    valid = judged.where(F.size("breaks") == 0).withColumn("event", fields)
-    other = valid.join(chosen, (F.col("event_id") == F.col("kept_id")) & ~F.col("event").eqNullSafe(F.col("kept_event")))
-    return invalid.union(other.select("received.*", F.array(F.lit(REUSED_ID)).alias("breaks")))
+    valid = F.size("breaks") == 0
+    # One pass over the events: invalid ones match nothing and stay, as this is an outer join.
+    matched = judged.join(chosen, valid & (F.col("event_id") == F.col("kept_id")), "left")
+    reused = F.col("kept_id").isNotNull() & ~fields.eqNullSafe(F.col("kept_event"))
+    # Fields that are never repaired are as received.
+    received = [F.col(f"received.{c}") if c in REPAIRED else F.col(c) for c in RAW_FIELDS]
+    return matched.where(~valid | reused).select(
+        *received, F.when(valid, F.array(F.lit(REUSED_ID))).otherwise(F.col("breaks")).alias("breaks")
+    )
 
 
 # Reference SQL (DuckDB dialect, table ``play_events``).

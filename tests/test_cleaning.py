@@ -4,6 +4,7 @@ from rows import events, with_kafka_time
 
 from encore.operators import cleaning, quality
 from encore.operators.marts import stage_events
+from encore.schema import RAW_FIELDS
 
 ROWS = [
     ("e1", "2024-01-07T09:00:00", " User_1\n", "song_1", "artist_1", "\tSKIP ", "Web", None),
@@ -30,3 +31,26 @@ def test_clean_events_pass_all_row_checks(spark):
     assert set(rejected["e2"].breaks) == {"not_null_artist_id", "in_set_action"}
     assert set(rejected["e3"].breaks) == {"matches_song_id", "between_event_ts"}
     assert len(rejected[None].breaks) == 7 and len(rejected) == 4
+
+
+def test_rejected_rows_keep_repeats_and_rows_without_an_id(spark):
+    rows = [
+        ("e1", "2024-01-07T09:00:00", "user_1", "song_1", "artist_1", "play", "web", None),
+        ("e1", "2024-01-07T09:00:00", "user_1", "song_1", "artist_1", "play", "web", "Austin"),
+        ("e1", "2024-01-07T09:00:00", "USER_1", "song_1", "artist_1", "play", "web", "Austin"),
+        ("e1", "2024-01-07T09:00:00", "user_1", "song_1", "artist_1", "jump", "web", "Austin"),
+        (None, "2024-01-07T09:00:00", "User_1", "song_1", "artist_1", "play", "web", "Austin"),
+        ("e2", None, "user_1", "song_1", "artist_1", "play", "web", "Austin"),
+    ]
+    judged = cleaning.judge_events(with_kafka_time(events(spark, rows * 2)))
+    kept = cleaning.first_events(judged)
+    assert [(r.event_id, r.user_id, r.location) for r in kept.collect()] == [("e1", "user_1", "Austin")]
+    rejected = cleaning.rejected_events(judged, kept)
+    assert rejected.columns == [*RAW_FIELDS, "breaks"]
+    found = sorted((str(r.event_id), r.user_id, str(r.location), *r.breaks) for r in rejected.collect())
+    assert found == sorted(2 * [
+        ("None", "User_1", "Austin", "not_null_event_id"),
+        ("e1", "user_1", "Austin", "in_set_action"),
+        ("e1", "user_1", "None", cleaning.REUSED_ID),
+        ("e2", "user_1", "Austin", "not_null_event_ts"),
+    ])

@@ -4,7 +4,7 @@ pruned columns."""
 import pytest
 from compare import data_dir
 
-from encore.operators import live, marts, quality, report, sessions, windows
+from encore.operators import cleaning, live, marts, quality, report, sessions, windows
 from encore.sources.messages import decode_event_messages, message_events
 from encore.sources.tables import read_event_messages, read_play_events
 
@@ -63,3 +63,10 @@ def test_filters_do_not_repeat_the_decoding(spark):
     once = plan_text(decoded).count("from_json")
     assert plan_text(decoded.where("event_ts is not null and action = 'play'")).count("from_json") == once
     assert plan_text(message_events(messages)).count("from_json") == once
+
+
+def test_cleaning_reads_the_events_once_per_table(events):
+    judged = cleaning.judge_events(events)
+    kept = cleaning.first_events(judged)
+    assert plan_text(kept).count("FileScan") == 1
+    assert plan_text(cleaning.rejected_events(judged, kept)).count("FileScan") == 2  # the events, and again for kept
