@@ -195,22 +195,21 @@ def _null_long() -> Column:
 def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluates ``checks`` on ``df``; one result row per check, in the given order.
 
-    Row-level checks share one aggregation (partial per task, then a single
-    tiny final merge); each uniqueness check adds one grouping by its column,
-    with map-side partial counts.
+    Row-level checks share one aggregation (partial per task, then a small
+    merge); each uniqueness check adds one grouping by its column, with map-side
+    partial counts.
     """
     present = set(df.columns)
-    aggs: dict[str, Column] = {"_rows": F.count(F.lit(1))}
+    counts: dict[str, Column] = {"_rows": F.count(F.lit(1))}
+    values: dict[str, Column] = {}
     for i, check in enumerate(checks):
         if check.column is None or check.column not in present:
             continue
         if check.kind == "not_null":
-            aggs[f"_r{i}"] = F.count_if(F.col(check.column).isNull())
+            counts[f"_r{i}"] = F.count_if(F.col(check.column).isNull())
         elif check.kind in ("in_set", "matches", "between"):
-            bad = _offending(check)
-            aggs[f"_r{i}"] = F.count_if(bad)
-            aggs[f"_v{i}"] = F.countDistinct(F.when(bad, F.col(check.column)))
-    totals = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
+            values[f"_v{i}"] = F.when(_offending(check), F.col(check.column))
+    totals = _totals(df, counts, values)
 
     rows = F.col("_rows")
     structs = []
@@ -243,6 +242,27 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return results.coalesce(1).sortWithinPartitions("_order").drop("_order")
 
 
+def _totals(df: DataFrame, counts: dict[str, Column], values: dict[str, Column]) -> DataFrame:
+    """One row with ``counts`` and, per offending value column ``_v<i>``, its distinct values and ``_r<i>`` rows.
+
+    Rows are first grouped by their offending values.  All rows without any form
+    one group, so the distinct counts see only what is left of the table.
+    """
+    if not values:
+        return df.agg(*[expr.alias(name) for name, expr in counts.items()])
+    groups = df.groupBy(*[expr.alias(name) for name, expr in values.items()]).agg(
+        *[expr.alias(name) for name, expr in counts.items()]
+    )
+    return groups.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+        *[
+            F.coalesce(F.sum(F.when(F.col(name).isNotNull(), F.col("_rows"))), F.lit(0)).alias(name.replace("_v", "_r"))
+            for name in values
+        ],
+        *[F.countDistinct(name).alias(name) for name in values],
+    )
+
+
 def _unique_result(df: DataFrame, order: int, check: Check) -> DataFrame:
     key = F.col(check.column)
     counts = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
@@ -259,10 +279,14 @@ def _unique_result(df: DataFrame, order: int, check: Check) -> DataFrame:
 
 
 def validate_suite(
-    df: DataFrame, checks: Sequence[Check], suite: str, relation: str
+    df: DataFrame, checks: Sequence[Check], suite: str, relation: str, results: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`validate` with ``suite`` and ``relation`` labels on every row."""
-    results = validate(df, checks)
+    """:func:`validate` with ``suite`` and ``relation`` labels on every row.
+
+    ``results`` may hold what :func:`validate` found on ``df`` for these checks
+    and others; the checks are then not run again.
+    """
+    results = validate(df, checks) if results is None else _results_of(results, checks)
     return results.select(
         F.lit(suite).alias("suite"),
         "check",
@@ -272,6 +296,15 @@ def validate_suite(
     )
 
 
+def _results_of(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows of ``checks`` in ``results``, in the given order."""
+    place = F.coalesce(*[
+        F.when((F.col("check") == c.kind) & F.col("column").eqNullSafe(F.lit(c.column)), i) for i, c in enumerate(checks)
+    ])
+    picked = results.withColumn("_order", place).where(F.col("_order").isNotNull())
+    return picked.coalesce(1).sortWithinPartitions("_order").drop("_order")
+
+
 def row_count_check(df: DataFrame, low: int = 1, high: int = 1_000_000) -> DataFrame:
     return validate(df, [row_count_between(low, high)])
 
@@ -319,14 +352,22 @@ def range_check(
     return validate(df, [between(column, low, high)])
 
 
-def event_suite_validation(raw: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """The 16 event-suite results on the raw table."""
-    return validate_suite(raw, event_suite(max_rows), "event_suite", "raw")
+def raw_results(raw: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Results on the raw table of every check of the event suite and the model tests, each run once."""
+    return validate(raw, list(dict.fromkeys(event_suite(max_rows) + raw_model_tests())))
+
 
+def event_suite_validation(raw: DataFrame, max_rows: int = 1_000_000, results: DataFrame | None = None) -> DataFrame:
+    """The 16 event-suite results on the raw table, taken from its :func:`raw_results` if given."""
+    return validate_suite(raw, event_suite(max_rows), "event_suite", "raw", results)
 
-def model_tests_validation(raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """The 15 model-test results: 10 on the raw table, 5 on its staged form."""
-    on_raw = validate_suite(raw, raw_model_tests(), "model_tests", "raw")
+
+def model_tests_validation(raw: DataFrame, staged: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """The 15 model-test results: 10 on the raw table, 5 on its staged form.
+
+    Those on the raw table are taken from its :func:`raw_results` if given.
+    """
+    on_raw = validate_suite(raw, raw_model_tests(), "model_tests", "raw", results)
     on_staged = validate_suite(staged, staged_model_tests(), "model_tests", "staged")
     return on_raw.unionByName(on_staged)
 

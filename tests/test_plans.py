@@ -70,3 +70,20 @@ def test_cleaning_reads_the_events_once_per_table(events):
     kept = cleaning.first_events(judged)
     assert plan_text(kept).count("FileScan") == 1
     assert plan_text(cleaning.rejected_events(judged, kept)).count("FileScan") == 2  # the events, and again for kept
+
+
+def test_checks_group_rows_before_counting_distinct_values(events):
+    below = plan_text(quality.event_suite_validation(events)).split("Expand")[-1].split("FileScan")[0]
+    assert "Exchange" in below
+
+
+def test_known_results_are_not_looked_up_in_the_events_again(spark, events, scratch):
+    quality.raw_results(events).write.parquet(f"{scratch}/results")
+    found = spark.read.parquet(f"{scratch}/results")
+    assert "play_events" not in plan_text(quality.event_suite_validation(events, results=found))
+    staged = marts.stage_events(events)
+    once = plan_text(quality.model_tests_validation(events, staged, found)).count("play_events.parquet")
+    assert once == plan_text(quality.validate(staged, quality.staged_model_tests())).count("play_events.parquet")
+    assert quality.event_suite_validation(events, results=found).collect() == quality.event_suite_validation(events).collect()
+    tests = quality.model_tests_validation(events, staged, found).collect()
+    assert tests == quality.model_tests_validation(events, staged).collect()

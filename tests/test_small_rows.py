@@ -190,9 +190,26 @@ def test_planted_faults_are_counted(spark):
     assert model[("unique", "event_id", "staged")].failing_rows == 3
 
 
+def test_rows_with_several_faults_count_for_each_check(spark):
+    df = events(spark, [
+        ("a", "2024-01-01T00:00:00", "u1", "song_1", "a", "jump", "fax", "c"),
+        ("a", "2024-01-01T00:00:00", "u1", "song_1", "a", "jump", "radio", "c"),
+        ("b", "2024-01-01T00:00:00", "u1", None, "a", "hop", None, "c"),
+        (None, None, None, None, None, None, None, None),
+        (None, "2024-01-01T00:00:00", "user_1", "song_1", "a", "play", "web", "c"),
+    ])
+    got = results(quality.event_suite_validation(df))
+    counts = {k: (r.row_count, r.failing_rows, r.failing_values) for k, r in got.items()}
+    assert counts[("in_set", "action")] == (5, 3, 2) and counts[("in_set", "device")] == (5, 2, 2)
+    assert counts[("matches", "user_id")] == (5, 3, 1) and counts[("matches", "song_id")] == (5, 0, 0)
+    assert counts[("not_null", "song_id")] == (5, 2, None) and counts[("unique", "event_id")] == (5, 2, 1)
+
+
 def test_empty_table_and_missing_column(spark, ten):
     empty = ten.limit(0)
     assert not quality.row_count_check(empty).first().success
+    nothing = results(quality.accepted_values_check(empty))[("in_set", "action")]
+    assert (nothing.row_count, nothing.failing_rows, nothing.failing_values, nothing.success) == (0, 0, 0, True)
     no_action = ten.drop("action")
     presence = results(quality.column_presence_check(no_action))
     assert not presence[("column_exists", "action")].success
