encode_events: search session starts only in long listening

Symptom: Session assignment looked for a next session start after every event, and sorted and joined all event times several times to do so.
Evidence: On 1.62 million events, 513 MB were shuffled and 1,179 task seconds (969 of JVM CPU) spent per GB; 6,501,268 rows were read.
Fix: Starts after a long gap are found in the small table of time buckets, and only times more than a session length into unbroken listening are searched for further starts, from one kept table.
Effect: at 1 GB of input CPU 1563 -> 1566 s, shuffle 5.92 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.91 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 6898 -> 4988 s, shuffle 35.84 -> 20.67 GB, spill 0.00 -> 0.00 GB, read 41.72 -> 35.48 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 340 -> 369 MB; with hot keys, at 1 GB of input CPU 1539 -> 1744 s, shuffle 6.56 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 5.82 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -10,18 +10,19 @@ Each boundary depends on the previous one, which looks inherently
 sequential.  The job stays distributed, and never needs one listener's rows
 in one task, by working on event times:
 
-1. ``next(t)``: for every distinct (user, time) the first time strictly
-   more than ``max_length`` later.  Found with a window inside
-   (user, time bucket) partitions plus a per-user table of bucket minima;
-   buckets are a few seconds wide, so a heavy listener is spread over
-   many small windows.
-2. Session starts are the chain ``first, next(first), next(next(first))``.
-   A time more than ``max_length`` after the user's previous time certainly
-   opens a session (a *head*), and every chain passes through each head, so
-   chains are followed only inside gap-free segments, from every head at
-   once.  They are followed by pointer doubling: ``next`` composed with
-   itself gives 2-, 4-, 8-step jumps (one self-join each, lineage cut with
-   ``checkpoint()``), and the chains are rebuilt from the heads with those
+1. A time more than ``max_length`` after the user's previous time certainly
+   opens a session (a *head*) and a gap-free segment.  Heads are found in a
+   table of (user, time bucket) pairs.  A segment no longer than
+   ``max_length`` is one session, so only longer ones need the next step.
+2. ``next(t)`` is the first time strictly more than ``max_length`` after t.
+   It is found with a window inside (user, time bucket) partitions plus a
+   per-user table of bucket minima; buckets are a few seconds wide, so a
+   heavy listener is spread over many small windows.  Session starts are the
+   chain ``first, next(first), next(next(first))``.  Every chain passes
+   through each head, so chains are followed only inside segments, from every
+   head at once.  They are followed by pointer doubling: ``next`` composed
+   with itself gives 2-, 4-, 8-step jumps (one self-join each, lineage cut
+   with ``checkpoint()``), and the chains are rebuilt from the heads with those
    jumps.  The number of rounds is the logarithm of the most sessions in one
    segment, and each round only carries times that still have a successor.
 3. Starts are more than ``max_length`` apart, so a ``max_length`` bucket
@@ -115,27 +116,42 @@ def next_beyond(times: DataFrame, length: int, width: int = None) -> DataFrame:
     )
 
 
-def segment_heads(times: DataFrame, length: int, width: int = None) -> DataFrame:
-    """Times that certainly open a session: a user's first time, and every time
-    more than ``length`` after the user's previous time.  ``(user_id, _s)``.
+def gap_free_buckets(times: DataFrame, length: int, width: int) -> DataFrame:
+    """Active (user, bucket) pairs ``(user_id, _b, _first, _last, _head)``: the first and
+    last time, and the time that opened the gap-free segment which the bucket lies in.
 
-    The previous time is found inside (user, bucket) windows; the first time
-    of a bucket looks back to the latest time of the nearest earlier bucket
-    through a per-user table of bucket maxima (one row per active bucket).
-    ``width`` is that bucket; any width is exact.
+    A time opens a segment if it is the user's first or more than ``length``
+    after the previous one.  Buckets are no wider than ``length``, so only the
+    first time of a bucket can, and one row per active bucket is enough to tell.
     """
-    width = width or length
-    bucketed = times.withColumn("_b", _bucket(F.col("_t"), width))
-    inside = Window.partitionBy("user_id", "_b").orderBy("_t")
-    with_lag = bucketed.withColumn("_in_prev", F.lag("_t").over(inside))
-    maxima = bucketed.groupBy("user_id", "_b").agg(F.max("_t").alias("_m"))
-    earlier = Window.partitionBy("user_id").orderBy("_b")
-    before = maxima.select("user_id", "_b", F.lag("_m").over(earlier).alias("_prev_bucket"))
-    joined = with_lag.join(before, ["user_id", "_b"], "inner")
-    prev = F.coalesce(F.col("_in_prev"), F.col("_prev_bucket"))
-    return joined.filter(prev.isNull() | (F.col("_t") - prev > F.lit(length))).select(
-        "user_id", F.col("_t").alias("_s")
+    if width > length:
+        raise ValueError("buckets must not be wider than a session")
+    buckets = times.groupBy("user_id", _bucket(F.col("_t"), width).alias("_b")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last")
     )
+    by_time = Window.partitionBy("user_id").orderBy("_b")
+    before = buckets.withColumn("_before", F.lag("_last").over(by_time))
+    opens = F.col("_before").isNull() | (F.col("_first") - F.col("_before") > F.lit(length))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return before.withColumn("_head", F.max(F.when(opens, F.col("_first"))).over(so_far)).drop("_before")
+
+
+def segment_heads(buckets: DataFrame) -> DataFrame:
+    """Times that certainly open a session, as they open a gap-free segment: ``(user_id, _s)``."""
+    return buckets.filter(F.col("_first") == F.col("_head")).select("user_id", F.col("_head").alias("_s"))
+
+
+def possible_starts(times: DataFrame, buckets: DataFrame, length: int, width: int) -> DataFrame:
+    """The distinct ``(user_id, _t)`` that chains inside of segments can visit.
+
+    Up to ``length`` after its head, a segment has no further start.  So these
+    are the times after that and the heads of their segments; a segment that is
+    no longer than a session has none.
+    """
+    late = buckets.filter(F.col("_last") - F.col("_head") > F.lit(length)).select("user_id", "_b", "_head")
+    inside = times.withColumn("_b", _bucket(F.col("_t"), width)).join(late, ["user_id", "_b"])
+    after = inside.filter(F.col("_t") - F.col("_head") > F.lit(length)).select("user_id", "_t")
+    return after.unionByName(late.select("user_id", F.col("_head").alias("_t")).distinct())
 
 
 def chain_starts(heads: DataFrame, nxt: DataFrame) -> DataFrame:
@@ -187,15 +203,16 @@ def session_starts(events: DataFrame, max_length="2 hours", search_width=SEARCH_
         .select("user_id", epoch_micros("event_ts").alias("_t"))
         .distinct()
     )
-    # Reused by the head and next-time searches: kept, not cut (its lineage is
-    # one scan and a distinct); the doubling rounds below cut theirs.
+    # All three are read more than once: kept, not cut (their lineage is one scan
+    # and a few groupings); the doubling rounds below cut theirs.
     times = times.persist()
-    heads = segment_heads(times, length, width).persist()
+    buckets = gap_free_buckets(times, length, width).persist()
+    possible = possible_starts(times, buckets, length, width).persist()
     try:
-        starts = chain_starts(heads, next_beyond(times, length, width))
+        starts = chain_starts(segment_heads(buckets), next_beyond(possible, length, width))
     finally:
-        heads.unpersist()
-        times.unpersist()
+        for kept in (possible, buckets, times):
+            kept.unpersist()
     order = Window.partitionBy("user_id").orderBy("_s")
     return starts.select(
         "user_id",

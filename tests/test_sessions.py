@@ -62,6 +62,38 @@ def test_odd_rows_and_ties(spark):
         assert want[("u", micros(r.event_ts))] == (micros(r.session_start), r.session_seq)
 
 
+def test_long_and_short_segments_mixed(spark):
+    # Made-up times: bursts, long unbroken listening, gaps of exactly two hours, and times before 1970.
+    import random
+
+    rng = random.Random(7)
+    rows = [(None, 0), ("u0", None)]
+    for user in range(12):
+        t = rng.randrange(-20, 20) * HOUR
+        for _ in range(150):
+            t += rng.choice([0, 1, 5_000_000, 600_000_000, HOUR, 2 * HOUR, 2 * HOUR + 1][user % 4:])
+            rows.append((f"u{user}", t))
+    times = spark.createDataFrame(rows, "user_id string, t long")
+    fields = [F.timestamp_micros("t").alias(c) if c == "event_ts" else F.col("user_id").alias(c) for c in EVENT_SCHEMA.names]
+    got = sessions.assign_sessions(times.select(*fields)).select(
+        "user_id", F.unix_micros("event_ts"), F.unix_micros("session_start"), "session_seq"
+    ).collect()
+    want = brute_force(rows, 2 * HOUR)
+    assert len(got) == len(rows) - 2
+    assert all(want[(user, t)] == (start, seq) for user, t, start, seq in got)
+
+
+def test_segments_within_one_session_are_not_searched(spark):
+    half = HOUR // 2
+    rows = [("short", half * i) for i in range(5)] + [("long", half * i) for i in range(7)] + [("long", 40 * HOUR)]
+    times = spark.createDataFrame(rows, "user_id string, _t long")
+    buckets = sessions.gap_free_buckets(times, 2 * HOUR, 10_000_000)
+    heads = {tuple(r) for r in sessions.segment_heads(buckets).collect()}
+    assert heads == {("short", 0), ("long", 0), ("long", 40 * HOUR)}
+    found = sorted(tuple(r) for r in sessions.possible_starts(times, buckets, 2 * HOUR, 10_000_000).collect())
+    assert found == [("long", 0), ("long", 5 * half), ("long", 6 * half)]
+
+
 def test_stream_fold_continues_carried_state():
     import numpy as np
 
